@@ -1,0 +1,13 @@
+"""Incremental operation.
+
+The warehouse is a batch system: every run rebuilds its tables from complete
+raw snapshots, so there is no watermark, windowed state or late-data rule to
+manage.  Late-arriving raw rows (orders or reviews appended at the end of a
+file) are handled by the batch rules themselves: "first row per key" is
+decided by table order, not by arrival time.
+
+Nothing here runs a stream.  A deployment that receives raw files
+continuously can land them in the raw folders and trigger the batch jobs in
+``mercadia.plans.jobs``; each job replaces its outputs atomically, so a rerun
+after a stop never appends duplicates.
+"""
