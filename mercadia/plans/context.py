@@ -8,6 +8,7 @@ depend only on the data, so a recomputed partition gets the same keys.
 """
 
 import datetime as dt
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -23,15 +24,29 @@ DEFAULT_AS_OF = dt.datetime(2018, 11, 1)
 
 
 class Warehouse:
-    """Lazily built cleaned tables and stars over the raw folder ``raw_dir``."""
-
-    def __init__(self, spark: SparkSession, raw_dir: str, as_of: dt.datetime = DEFAULT_AS_OF):
+    """Lazily built cleaned tables and stars over the raw folder ``raw_dir``.
+
+    ``reader`` replaces the raw Parquet reader when the source tables come
+    from elsewhere (e.g. the typed lake snapshot); it takes a table name and
+    a flag asking for the table-order column ``_pos``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        raw_dir: str,
+        as_of: dt.datetime = DEFAULT_AS_OF,
+        reader: Callable[[str, bool], DataFrame] | None = None,
+    ):
         self.spark = spark
         self.raw_dir = raw_dir
         self.as_of = as_of
+        self._reader = reader
 
     def raw(self, name: str, with_position: bool = True) -> DataFrame:
-        """Raw table ``name`` with its declared schema (and table order)."""
+        """Source table ``name`` with its declared schema (and table order)."""
+        if self._reader is not None:
+            return self._reader(name, with_position)
         return read_raw(self.spark, self.raw_dir, name, with_position)
 
     @cached_property

@@ -22,8 +22,13 @@ from mercadia.sources.schemas import TIME_TEXT_COLUMNS
 
 
 def parse_time_columns(df: DataFrame, table: str) -> DataFrame:
-    """Replace the time-text columns of ``table`` with parsed timestamps."""
-    cols = TIME_TEXT_COLUMNS.get(table, [])
+    """Replace the time-text columns of ``table`` with parsed timestamps.
+
+    Columns that are already timestamps (a typed table read back from the
+    lake) are left as they are.
+    """
+    types = dict(df.dtypes)
+    cols = [c for c in TIME_TEXT_COLUMNS.get(table, []) if types.get(c) == "string"]
     return df.withColumns({c: parse_time_text(F.col(c)) for c in cols}) if cols else df
 
 
