@@ -1,19 +1,357 @@
 """Reference SQL of the reports, for checking them against another engine.
 
-Each ``sql/<query>.sql`` file states in DuckDB SQL what the query of the same
-name returns, over the raw tables registered as views under their names.
-The SQL is written independently of the Spark plans; tests run both and
-compare the results.
+Each constant states in DuckDB SQL what the query of the same name returns,
+over the raw tables registered as views under their own names.  The SQL is
+written independently of the Spark plans (window functions where Spark uses
+aggregations, integer arithmetic for rounding) so that a shared misreading
+is unlikely; tests run both and compare the results.
+
+"First row in table order" is the scan order of a view, numbered with
+``row_number() OVER ()``.  Surrogate-key values are open, so no constant
+returns them.
 """
 
-from importlib import resources
+# White space stripped from the ends of city names: the characters of
+# Python's str.isspace(), as code points.
+_WS = " || ".join(
+    f"chr({c})"
+    for c in [9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288]
+)
+
+
+def _ts(col: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+        f"THEN try_strptime({col}, '%Y-%m-%d %H:%M:%S') END AS {col}"
+    )
+
+
+def _days(a: str, b: str) -> str:
+    return f"CAST(floor((epoch_us({b}) - epoch_us({a})) / 86400000000.0) AS INTEGER)"
+
+
+def _pct(part: str, whole: str) -> str:
+    """r2(part / whole * 100) for non-negative integer counts, as a double."""
+    return f"CAST((20000 * ({part}) + ({whole})) // (2 * ({whole})) AS DOUBLE) / 100"
+
+
+def _mean(col: str) -> str:
+    return f"CAST(sum({col}) AS DOUBLE) / count({col})"
+
+
+def _r2_mean(col: str) -> str:
+    """r2 of the mean of a non-negative column with at most two decimals."""
+    return (
+        f"CAST((2 * CAST(round(sum({col}) * 100) AS HUGEINT) * 100 + 100 * count({col})) "
+        f"// (2 * 100 * count({col})) AS DOUBLE) / 100"
+    )
+
+
+_CLEAN = f"""
+cust_raw AS (SELECT *, row_number() OVER () AS pos FROM customers),
+clean_customers AS (
+  SELECT customer_id, customer_unique_id, customer_zip_code_prefix,
+         trim(lower(customer_city), {_WS}) AS customer_city, upper(customer_state) AS customer_state
+  FROM cust_raw QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY pos) = 1
+),
+clean_customers_f AS (
+  SELECT * FROM clean_customers WHERE customer_id IS NOT NULL AND customer_zip_code_prefix IS NOT NULL
+),
+prod_raw AS (SELECT *, row_number() OVER () AS pos FROM products),
+clean_products AS (
+  SELECT product_id, coalesce(product_category_name, 'sin_categoria') AS product_category_name,
+         coalesce(product_name_lenght, 0) AS product_name_lenght,
+         coalesce(product_description_lenght, 0) AS product_description_lenght,
+         coalesce(product_photos_qty, 0) AS product_photos_qty,
+         coalesce(product_weight_g, 0) AS product_weight_g, coalesce(product_length_cm, 0) AS product_length_cm,
+         coalesce(product_height_cm, 0) AS product_height_cm, coalesce(product_width_cm, 0) AS product_width_cm
+  FROM prod_raw QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY pos) = 1
+),
+sell_raw AS (SELECT *, row_number() OVER () AS pos FROM sellers),
+clean_sellers AS (
+  SELECT seller_id, seller_zip_code_prefix, trim(lower(seller_city), {_WS}) AS seller_city,
+         upper(seller_state) AS seller_state
+  FROM sell_raw QUALIFY row_number() OVER (PARTITION BY seller_id ORDER BY pos) = 1
+),
+ord_raw AS (SELECT *, row_number() OVER () AS pos FROM order_headers),
+clean_orders AS (
+  SELECT order_id, customer_id, lower(order_status) AS order_status,
+         {_ts('order_purchase_timestamp')}, {_ts('order_approved_at')}, {_ts('order_delivered_carrier_date')},
+         {_ts('order_delivered_customer_date')}, {_ts('order_estimated_delivery_date')}
+  FROM ord_raw QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY pos) = 1
+),
+item_raw AS (SELECT *, row_number() OVER () AS pos FROM order_items),
+clean_order_items AS (
+  SELECT order_id, order_item_id, product_id, seller_id, {_ts('shipping_limit_date')}, price, freight_value, pos
+  FROM item_raw WHERE price >= 0 AND freight_value >= 0
+),
+pay_raw AS (SELECT *, row_number() OVER () AS pos FROM order_payments),
+clean_order_payments AS (
+  SELECT order_id, payment_sequential, lower(payment_type) AS payment_type, payment_installments, payment_value, pos
+  FROM pay_raw WHERE payment_value >= 0 AND payment_installments > 0
+),
+rev_raw AS (SELECT *, row_number() OVER () AS pos FROM order_reviews),
+rev_first AS (
+  SELECT * FROM rev_raw QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY pos) = 1
+),
+clean_order_reviews AS (
+  SELECT review_id, order_id, review_score, review_comment_title, review_comment_message,
+         {_ts('review_creation_date')}, {_ts('review_answer_timestamp')}
+  FROM rev_first WHERE review_score BETWEEN 1 AND 5
+)"""
+
+_ROLLUPS = """
+order_item_rollup AS (
+  SELECT order_id, CAST(count(*) AS INTEGER) AS items_count,
+         CAST(sum(price) AS DECIMAL(10,2)) AS total_items_price,
+         CAST(sum(freight_value) AS DECIMAL(10,2)) AS total_freight,
+         first(product_id ORDER BY order_item_id, pos) AS product_id,
+         first(seller_id ORDER BY order_item_id, pos) AS seller_id
+  FROM clean_order_items GROUP BY order_id
+),
+order_payment_rollup AS (
+  SELECT order_id, CAST(sum(payment_value) AS DECIMAL(10,2)) AS total_payment,
+         max(payment_installments) AS max_installments,
+         first(payment_type ORDER BY payment_sequential, pos) AS payment_type
+  FROM clean_order_payments GROUP BY order_id
+),
+order_review_rollup AS (
+  SELECT order_id,
+         CAST(CAST((2 * sum(review_score) * 100 + count(review_score)) // (2 * count(review_score)) AS DECIMAL(10,0))
+              / 100 AS DECIMAL(3,2)) AS review_score
+  FROM clean_order_reviews GROUP BY order_id
+)"""
+
+_DELIVERY = f"""
+delivery_metrics AS (
+  SELECT *,
+    {_days('order_purchase_timestamp', 'order_delivered_customer_date')} AS delivery_time_days,
+    {_days('order_purchase_timestamp', 'order_estimated_delivery_date')} AS estimated_delivery_time_days,
+    coalesce(order_delivered_customer_date > order_estimated_delivery_date, false) AS is_delayed,
+    coalesce(greatest({_days('order_estimated_delivery_date', 'order_delivered_customer_date')}, 0), 0)
+      AS delay_days
+  FROM clean_orders
+)"""
+
+_FACT = """
+calendar AS (
+  SELECT d::DATE AS full_date, CAST(datediff('day', lo, d::DATE) + 1 AS BIGINT) AS date_key
+  FROM (SELECT min(order_purchase_timestamp::DATE) AS lo, max(order_purchase_timestamp::DATE) AS hi
+        FROM clean_orders WHERE order_purchase_timestamp IS NOT NULL) b,
+       generate_series(b.lo, b.hi, INTERVAL 1 DAY) g(d)
+),
+translation AS (SELECT * FROM category_translation),
+dim_products AS (
+  SELECT p.*, CASE WHEN p.product_category_name = 'sin_categoria' THEN 'without_category'
+                   ELSE coalesce(t.product_category_name_english, 'without_category') END
+              AS product_category_name_english,
+         CAST(CAST(p.product_length_cm AS BIGINT) * p.product_height_cm * p.product_width_cm AS DECIMAL(12,2))
+              AS product_volume_cm3,
+         CASE WHEN p.product_weight_g = 0 THEN 'desconocido' WHEN p.product_weight_g < 500 THEN 'pequeno'
+              WHEN p.product_weight_g < 2000 THEN 'mediano' ELSE 'grande' END AS product_size
+  FROM clean_products p LEFT JOIN translation t ON p.product_category_name = t.product_category_name
+),
+fact AS (
+  SELECT o.order_id, o.customer_id, i.product_id AS first_product, i.seller_id AS first_seller,
+         c.date_key AS purchase_date_key, o.order_status,
+         coalesce(i.items_count, 0) AS items_count,
+         coalesce(i.total_items_price, 0) AS total_items_price,
+         coalesce(i.total_freight, 0) AS total_freight,
+         coalesce(p.total_payment, 0) AS total_payment,
+         CAST(coalesce(i.total_items_price, 0) + coalesce(i.total_freight, 0) AS DECIMAL(10,2)) AS order_total_value,
+         coalesce(p.max_installments, 1) AS max_installments, p.payment_type,
+         coalesce(r.review_score, 0) AS review_score,
+         o.delivery_time_days, o.estimated_delivery_time_days, o.is_delayed, o.delay_days
+  FROM delivery_metrics o
+  JOIN clean_customers_f cu ON cu.customer_id = o.customer_id
+  JOIN calendar c ON c.full_date = o.order_purchase_timestamp::DATE
+  LEFT JOIN order_item_rollup i ON i.order_id = o.order_id
+  LEFT JOIN order_payment_rollup p ON p.order_id = o.order_id
+  LEFT JOIN order_review_rollup r ON r.order_id = o.order_id
+),
+valid AS (
+  SELECT * FROM fact WHERE order_status IS NOT NULL AND order_status NOT IN ('canceled', 'unavailable')
+)"""
+
+
+def _with(*parts: str) -> str:
+    return "WITH " + ",".join(parts)
+
+
+CLEAN_CUSTOMERS_SQL = _with(_CLEAN) + "\nSELECT * FROM clean_customers_f"
+CLEAN_PRODUCTS_SQL = _with(_CLEAN) + "\nSELECT * FROM clean_products"
+CLEAN_SELLERS_SQL = _with(_CLEAN) + "\nSELECT * FROM clean_sellers"
+CLEAN_ORDERS_SQL = _with(_CLEAN) + "\nSELECT * FROM clean_orders"
+CLEAN_ORDER_ITEMS_SQL = _with(_CLEAN) + "\nSELECT * EXCLUDE (pos) FROM clean_order_items"
+CLEAN_ORDER_PAYMENTS_SQL = _with(_CLEAN) + "\nSELECT * EXCLUDE (pos) FROM clean_order_payments"
+CLEAN_ORDER_REVIEWS_SQL = _with(_CLEAN) + "\nSELECT * FROM clean_order_reviews"
+ORDER_ITEM_ROLLUP_SQL = _with(_CLEAN, _ROLLUPS) + "\nSELECT * FROM order_item_rollup"
+ORDER_PAYMENT_ROLLUP_SQL = _with(_CLEAN, _ROLLUPS) + "\nSELECT * FROM order_payment_rollup"
+ORDER_REVIEW_ROLLUP_SQL = _with(_CLEAN, _ROLLUPS) + "\nSELECT * FROM order_review_rollup"
+DELIVERY_METRICS_SQL = _with(_CLEAN, _DELIVERY) + "\nSELECT * FROM delivery_metrics"
+
+DIM_DATE_SQL = _with(_CLEAN, _DELIVERY, _ROLLUPS, _FACT) + """
+SELECT date_key, full_date, CAST(year(full_date) AS INTEGER) AS year, CAST(month(full_date) AS INTEGER) AS month,
+       CAST(day(full_date) AS INTEGER) AS day, CAST(quarter(full_date) AS INTEGER) AS quarter,
+       CAST(isodow(full_date) - 1 AS INTEGER) AS day_of_week, CAST(dayofyear(full_date) AS INTEGER) AS day_of_year,
+       CAST(weekofyear(full_date) AS INTEGER) AS week_of_year, monthname(full_date) AS month_name,
+       dayname(full_date) AS day_name, 'Q' || quarter(full_date) AS quarter_name,
+       isodow(full_date) IN (6, 7) AS is_weekend
+FROM calendar"""
+
+_A = _with(_CLEAN, _DELIVERY, _ROLLUPS, _FACT)
+
+MV_SALES_BY_MONTH_SQL = _A + f"""
+SELECT CAST(year(c.full_date) AS INTEGER) AS year, CAST(month(c.full_date) AS INTEGER) AS month,
+       monthname(c.full_date) AS month_name, count(DISTINCT v.order_id) AS total_orders,
+       count(DISTINCT v.customer_id) AS unique_customers, CAST(sum(v.items_count) AS BIGINT) AS total_items_sold,
+       CAST(sum(v.total_items_price) AS DECIMAL(20,2)) AS total_items_revenue,
+       CAST(sum(v.total_freight) AS DECIMAL(20,2)) AS total_freight_revenue,
+       CAST(sum(v.order_total_value) AS DECIMAL(20,2)) AS total_revenue,
+       {_mean('v.order_total_value')} AS avg_order_value, {_mean('v.review_score')} AS avg_review_score,
+       count(*) FILTER (WHERE v.is_delayed) AS delayed_orders,
+       {_pct('count(*) FILTER (WHERE v.is_delayed)', 'count(*)')} AS delayed_percentage
+FROM valid v JOIN calendar c ON c.date_key = v.purchase_date_key
+GROUP BY 1, 2, 3 ORDER BY 1, 2"""
+
+_REGION = """CASE
+  WHEN {s} IN ('SP','RJ','MG','ES') THEN 'Sudeste' WHEN {s} IN ('PR','SC','RS') THEN 'Sur'
+  WHEN {s} IN ('BA','SE','AL','PE','PB','RN','CE','PI','MA') THEN 'Nordeste'
+  WHEN {s} IN ('GO','MT','MS','DF') THEN 'Centro-Oeste'
+  WHEN {s} IN ('AM','RR','AP','PA','TO','RO','AC') THEN 'Norte' ELSE 'Desconocido' END"""
+
+MV_SALES_BY_REGION_SQL = _A + f"""
+SELECT {_REGION.format(s='cu.customer_state')} AS customer_region, count(DISTINCT v.order_id) AS total_orders,
+       count(DISTINCT v.customer_id) AS unique_customers,
+       CAST(sum(v.order_total_value) AS DECIMAL(20,2)) AS total_revenue,
+       {_mean('v.order_total_value')} AS avg_order_value, {_mean('v.delivery_time_days')} AS avg_delivery_days,
+       {_mean('v.review_score')} AS avg_review_score, count(*) FILTER (WHERE v.is_delayed) AS delayed_orders,
+       {_pct('count(*) FILTER (WHERE v.is_delayed)', 'count(*)')} AS delayed_percentage
+FROM valid v JOIN clean_customers_f cu ON cu.customer_id = v.customer_id
+GROUP BY 1 ORDER BY total_revenue DESC"""
+
+MV_DELIVERY_ANALYSIS_SQL = _A + f"""
+SELECT CAST(year(c.full_date) AS INTEGER) AS year, CAST(quarter(c.full_date) AS INTEGER) AS quarter,
+       'Q' || quarter(c.full_date) AS quarter_name, count(*) AS total_orders,
+       {_mean('f.delivery_time_days')} AS avg_actual_delivery_days,
+       {_mean('f.estimated_delivery_time_days')} AS avg_estimated_delivery_days,
+       {_mean('f.delay_days')} AS avg_delay_days, count(*) FILTER (WHERE f.is_delayed) AS delayed_orders,
+       {_pct('count(*) FILTER (WHERE f.is_delayed)', 'count(*)')} AS delayed_percentage,
+       count(*) FILTER (WHERE f.delivery_time_days <= 7) AS delivered_within_week,
+       count(*) FILTER (WHERE f.delivery_time_days > 30) AS delivered_after_month
+FROM fact f JOIN calendar c ON c.date_key = f.purchase_date_key
+WHERE f.order_status = 'delivered'
+GROUP BY 1, 2, 3 ORDER BY 1, 2"""
+
+MV_PAYMENT_ANALYSIS_SQL = _A + f"""
+SELECT payment_type, count(DISTINCT order_id) AS total_orders,
+       CAST(sum(order_total_value) AS DECIMAL(20,2)) AS total_revenue,
+       {_mean('order_total_value')} AS avg_order_value, {_mean('max_installments')} AS avg_installments,
+       {_mean('review_score')} AS avg_review_score,
+       {_pct('count(*)', '(SELECT count(*) FROM valid)')} AS percentage_of_orders
+FROM valid GROUP BY payment_type ORDER BY total_orders DESC"""
+
+WAREHOUSE_KPIS_SQL = _A + f"""
+SELECT count(DISTINCT order_id) AS total_orders, count(DISTINCT customer_id) AS unique_customers,
+       CAST(sum(order_total_value) AS DECIMAL(20,2)) AS total_revenue,
+       {_mean('order_total_value')} AS avg_order_value, {_mean('delivery_time_days')} AS avg_delivery_days,
+       {_mean('review_score')} AS avg_review_score, count(*) FILTER (WHERE is_delayed) AS delayed_orders,
+       {_pct('count(*) FILTER (WHERE is_delayed)', 'count(*)')} AS delayed_percentage
+FROM valid"""
+
+FACT_STATISTICS_SQL = _A + f"""
+SELECT {_mean('order_total_value')} AS avg_order_value, min(order_total_value) AS min_order_value,
+       max(order_total_value) AS max_order_value, {_mean('items_count')} AS avg_items,
+       {_mean('delivery_time_days')} AS avg_delivery_days, {_mean('review_score')} AS avg_review_score,
+       count(*) FILTER (WHERE is_delayed) AS delayed_orders,
+       CAST(count(*) FILTER (WHERE is_delayed) AS DOUBLE) * 100 / count(*) AS delayed_rate
+FROM fact"""
+
+STATUS_DISTRIBUTION_SQL = _A + f"""
+SELECT order_status, count(*) AS count, {_pct('count(*)', '(SELECT count(*) FROM fact)')} AS percentage
+FROM fact GROUP BY order_status ORDER BY count DESC"""
+
+PAYMENT_TYPE_DISTRIBUTION_SQL = _A + f"""
+SELECT payment_type, count(*) AS count, {_pct('count(*)', '(SELECT count(*) FROM fact)')} AS percentage
+FROM fact WHERE payment_type IS NOT NULL GROUP BY payment_type ORDER BY count DESC, payment_type LIMIT 5"""
+
+MV_CUSTOMER_RECURRENCE_SQL = _A + f"""
+, per_customer AS (
+  SELECT customer_id, count(DISTINCT order_id) AS order_count, sum(order_total_value) AS total_spent,
+         round(CAST(sum(order_total_value) AS DECIMAL(38,6)) / count(order_total_value), 6) AS mean_value,
+         round(CAST(sum(review_score) AS DECIMAL(38,6)) / count(review_score), 6) AS mean_review
+  FROM valid GROUP BY customer_id
+)
+SELECT CASE WHEN order_count = 1 THEN '1 orden' WHEN order_count = 2 THEN '2 ordenes'
+            WHEN order_count <= 5 THEN '3-5 ordenes' ELSE '6+ ordenes' END AS customer_segment,
+       count(*) AS customer_count, CAST(sum(total_spent) AS DECIMAL(20,2)) AS total_revenue,
+       {_mean('total_spent')} AS avg_customer_value, {_mean('mean_value')} AS avg_order_value,
+       {_mean('mean_review')} AS avg_review_score
+FROM per_customer GROUP BY 1 ORDER BY min(order_count)"""
+
+TOP5_CATEGORIES_SQL = _A + """
+SELECT dp.product_category_name_english AS category, count(DISTINCT v.order_id) AS orders,
+       'R$ ' || format('{:,.2f}', sum(v.order_total_value)) AS revenue
+FROM valid v JOIN dim_products dp ON dp.product_id = v.first_product
+WHERE dp.product_category_name_english IS NOT NULL
+GROUP BY 1 ORDER BY sum(v.order_total_value) DESC, category LIMIT 5"""
+
+MV_TOP_PRODUCTS_SQL = _A + f"""
+SELECT dp.product_id, dp.product_category_name_english AS category, dp.product_size AS size_category,
+       count(DISTINCT v.order_id) AS total_orders, CAST(sum(v.items_count) AS BIGINT) AS total_units_sold,
+       CAST(sum(v.total_items_price) AS DECIMAL(20,2)) AS total_revenue,
+       {_mean('v.review_score')} AS avg_review_score, {_mean('v.delivery_time_days')} AS avg_delivery_days
+FROM valid v JOIN dim_products dp ON dp.product_id = v.first_product
+GROUP BY 1, 2, 3 ORDER BY total_revenue DESC, dp.product_id LIMIT 1000"""
+
+MV_SELLER_PERFORMANCE_SQL = _A + f"""
+SELECT s.seller_id, s.seller_city, s.seller_state, {_REGION.format(s='s.seller_state')} AS seller_region,
+       count(DISTINCT v.order_id) AS total_orders, CAST(sum(v.order_total_value) AS DECIMAL(20,2)) AS total_revenue,
+       {_mean('v.order_total_value')} AS avg_order_value, {_mean('v.delivery_time_days')} AS avg_delivery_days,
+       {_mean('v.review_score')} AS avg_review_score, count(*) FILTER (WHERE v.is_delayed) AS delayed_orders,
+       {_pct('count(*) FILTER (WHERE v.is_delayed)', 'count(*)')} AS delayed_percentage
+FROM valid v JOIN clean_sellers s ON s.seller_id = v.first_seller
+GROUP BY 1, 2, 3, 4 ORDER BY total_revenue DESC"""
+
+MV_PRODUCT_CATEGORIES_SQL = _A + f"""
+SELECT dp.product_category_name_english AS category, count(DISTINCT dp.product_id) AS unique_products,
+       count(DISTINCT v.order_id) AS total_orders, CAST(sum(v.items_count) AS BIGINT) AS total_units_sold,
+       CAST(sum(v.total_items_price) AS DECIMAL(20,2)) AS total_revenue,
+       {_mean('v.total_items_price')} AS avg_revenue_per_order, {_mean('v.review_score')} AS avg_review_score,
+       {_mean('dp.product_weight_g')} AS avg_product_weight, {_mean('dp.product_volume_cm3')} AS avg_product_volume
+FROM valid v JOIN dim_products dp ON dp.product_id = v.first_product
+WHERE dp.product_category_name_english IS NOT NULL
+GROUP BY 1 ORDER BY total_revenue DESC"""
+
+_SQL = {
+    "clean_customers": CLEAN_CUSTOMERS_SQL,
+    "clean_products": CLEAN_PRODUCTS_SQL,
+    "clean_sellers": CLEAN_SELLERS_SQL,
+    "clean_orders": CLEAN_ORDERS_SQL,
+    "clean_order_items": CLEAN_ORDER_ITEMS_SQL,
+    "clean_order_payments": CLEAN_ORDER_PAYMENTS_SQL,
+    "clean_order_reviews": CLEAN_ORDER_REVIEWS_SQL,
+    "order_item_rollup": ORDER_ITEM_ROLLUP_SQL,
+    "order_payment_rollup": ORDER_PAYMENT_ROLLUP_SQL,
+    "order_review_rollup": ORDER_REVIEW_ROLLUP_SQL,
+    "delivery_metrics": DELIVERY_METRICS_SQL,
+    "dim_date": DIM_DATE_SQL,
+    "mv_sales_by_month": MV_SALES_BY_MONTH_SQL,
+    "mv_sales_by_region": MV_SALES_BY_REGION_SQL,
+    "mv_delivery_analysis": MV_DELIVERY_ANALYSIS_SQL,
+    "mv_payment_analysis": MV_PAYMENT_ANALYSIS_SQL,
+    "mv_customer_recurrence": MV_CUSTOMER_RECURRENCE_SQL,
+    "mv_top_products": MV_TOP_PRODUCTS_SQL,
+    "mv_seller_performance": MV_SELLER_PERFORMANCE_SQL,
+    "mv_product_categories": MV_PRODUCT_CATEGORIES_SQL,
+    "warehouse_kpis": WAREHOUSE_KPIS_SQL,
+    "fact_statistics": FACT_STATISTICS_SQL,
+    "status_distribution": STATUS_DISTRIBUTION_SQL,
+    "payment_type_distribution": PAYMENT_TYPE_DISTRIBUTION_SQL,
+    "top5_categories": TOP5_CATEGORIES_SQL,
+}
 
 
 def reference_sql() -> dict[str, str]:
-    """Query name -> reference SQL text, for every ``sql/*.sql`` file."""
-    folder = resources.files("mercadia.plans") / "sql"
-    return {
-        entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8")
-        for entry in folder.iterdir()
-        if entry.name.endswith(".sql")
-    }
+    """Query name -> reference SQL text (DuckDB dialect)."""
+    return dict(_SQL)
