@@ -4,14 +4,20 @@ A global ``row_number()`` moves every row to one task.  Instead rows are
 spread over ``buckets`` hash buckets of their natural key; each bucket is
 numbered by a ``row_number()`` inside its own partition, and each bucket's
 offset (the number of rows in all lower buckets) is added.  Offsets come from
-a per-bucket count - one row per bucket, a size fixed by ``buckets`` - that is
+per-bucket counts - partial counts are combined before the shuffle, and the
+result has one row per bucket, a size fixed by ``buckets`` - that are
 broadcast back.
 
+Counting and numbering both read the input, so by default the input is
+first checkpointed to the shared ``spark.checkpoint.dir``: the upstream
+joins run once, the lineage is cut, and a lost executor re-reads the
+checkpoint instead of replaying the joins.
+
 The keys depend only on the data (bucket of the natural key, order of the
 natural key inside the bucket), not on partitioning or task timing, so a
-recomputed partition after a lost executor yields the same keys.  The natural
-key should be unique per row; if it is not, ties are ordered by every other
-column so equal rows are interchangeable.
+recomputed partition yields the same keys.  The natural key should be unique
+per row; if it is not, ties are ordered by every other column so equal rows
+are interchangeable.
 """
 
 from collections.abc import Sequence
@@ -32,19 +38,23 @@ def with_dense_key(
     natural_key: Sequence[str],
     buckets: int | None = None,
     first: bool = True,
+    checkpoint: bool = True,
 ) -> DataFrame:
     """Add ``key_name``: distinct integers 1..N over the N rows of ``df``.
 
-    With ``first`` the key becomes the first column.
+    With ``first`` the key becomes the first column.  ``checkpoint=False``
+    skips the checkpoint when the input is cheap to compute twice.
     """
+    from mercadia.plans.storage import shared_dir
+
     natural_key = list(natural_key)
     b = buckets or default_buckets(df)
     ties = [c for c in df.columns if c not in natural_key]
     bucketed = df.withColumn("__b", F.pmod(F.xxhash64(*natural_key), F.lit(b)))
-    order = [F.col(c).asc_nulls_first() for c in natural_key + ties]
-    numbered = bucketed.withColumn("__r", F.row_number().over(Window.partitionBy("__b").orderBy(*order)))
-    # The counts reuse the numbered rows' shuffle, so the input is computed once.
-    counts = numbered.groupBy("__b").agg(F.max("__r").alias("__n"))
+    if checkpoint:
+        shared_dir(df.sparkSession)
+        bucketed = bucketed.checkpoint(eager=True)
+    counts = bucketed.groupBy("__b").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
         "__b",
         F.coalesce(
@@ -52,6 +62,8 @@ def with_dense_key(
             F.lit(0),
         ).alias("__off"),
     )
+    order = [F.col(c).asc_nulls_first() for c in natural_key + ties]
+    numbered = bucketed.withColumn("__r", F.row_number().over(Window.partitionBy("__b").orderBy(*order)))
     out = numbered.join(F.broadcast(offsets), "__b").withColumn(
         key_name, (F.col("__off") + F.col("__r")).cast("long")
     )

@@ -75,7 +75,9 @@ def dim_products(clean_products: DataFrame, translation: DataFrame) -> DataFrame
         volume.alias("product_volume_cm3"),
         size_class(F.col("product_weight_g")).alias("product_size"),
     )
-    return with_dense_key(df, "product_key", ["product_id"])
+    # Products and sellers are small next to orders: numbering them reads the
+    # cleaned rows twice instead of checkpointing them.
+    return with_dense_key(df, "product_key", ["product_id"], checkpoint=False)
 
 
 def dim_sellers(clean_sellers: DataFrame) -> DataFrame:
@@ -87,7 +89,7 @@ def dim_sellers(clean_sellers: DataFrame) -> DataFrame:
         "seller_state",
         state_to_region(F.col("seller_state")).alias("seller_region"),
     )
-    return with_dense_key(df, "seller_key", ["seller_id"])
+    return with_dense_key(df, "seller_key", ["seller_id"], checkpoint=False)
 
 
 def dim_date(clean_orders: DataFrame) -> DataFrame:

@@ -54,10 +54,12 @@ def _manifest(spark: SparkSession, rows: list[tuple], schema: StructType) -> Dat
     return spark.createDataFrame(rows, schema)
 
 
-def _stored_size_bytes(df: DataFrame) -> int:
-    """Bytes of the files a stored table reads, from its ``_metadata`` column."""
-    per_file = df.groupBy(F.col("_metadata.file_path")).agg(F.max(F.col("_metadata.file_size")).alias("s"))
-    return per_file.agg(F.coalesce(F.sum("s"), F.lit(0))).first()[0]
+def _folder_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under ``path``, from the file system's metadata (no job)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
 
 
 def stored_reader(spark: SparkSession, root: str):
@@ -124,8 +126,9 @@ def stage_snapshot(spark: SparkSession, raw_dir: str, root: str, as_of: dt.datet
     for name in SOURCE_TABLES:
         typed = storage.stored(spark, f"{root}/{OPERATIONAL}", name)
         obs = Observation(f"lake_{name}")
-        stored = storage.publish(typed.observe(obs, F.count(F.lit(1)).alias("n")), f"{root}/{LAKE}", name)
-        report.append((name, obs.get["n"], _stored_size_bytes(stored) / 1048576.0))
+        storage.publish(typed.observe(obs, F.count(F.lit(1)).alias("n")), f"{root}/{LAKE}", name)
+        location = storage.table_location(spark, f"{root}/{LAKE}", name)
+        report.append((name, obs.get["n"], _folder_bytes(spark, location) / 1048576.0))
     return _manifest(spark, report, SNAPSHOT_SCHEMA)
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import SparkSession
 # sizes (broadcasting a side only when it is measured to be small), splits
 # skewed join partitions (a seller or zip code can own a tenth of all rows)
 # and coalesces small shuffle partitions.  Times are wall-clock values with
-# no zone, so the session zone is pinned to UTC.
+# no zone, so the session zone is pinned to UTC.  Checkpoints that cut the
+# lineage of keyed tables are removed once nothing refers to them.
 JOB_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -14,6 +15,7 @@ JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.parquet.compression.codec": "snappy",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
