@@ -72,7 +72,9 @@ class Warehouse:
         """The item-grain star, persisted once built."""
         from mercadia.plans.star_items import build_item_star
 
-        star = build_item_star(self, self.as_of)
+        star = build_item_star(
+            self.spark, self.order_star, self.clean, self.raw("geolocation", with_position=False), self.as_of
+        )
         for name, df in star.tables().items():
             setattr(star, name, df.persist(StorageLevel.MEMORY_AND_DISK))
         return star

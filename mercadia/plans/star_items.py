@@ -432,19 +432,25 @@ class ItemStar:
         }
 
 
-def build_item_star(wh, as_of: dt.datetime) -> ItemStar:
-    """Build the item-grain tables from a warehouse context with one ``as_of``.
+def build_item_star(
+    spark: SparkSession,
+    order_star,
+    clean: dict[str, DataFrame],
+    raw_geolocation: DataFrame,
+    as_of: dt.datetime,
+) -> ItemStar:
+    """Build the item-grain tables with one ``as_of``.
 
-    The versioned dimensions extend the order-grain dimensions (same rows and
-    keys); the fact and both summaries use those same keys.
+    The versioned dimensions extend the order-grain dimensions of
+    ``order_star`` (same rows and keys); the fact and both summaries use
+    those same keys.
     """
-    a = wh.order_star
-    calendar = calendar_range(wh.spark)
-    customers = dim_customers_versioned(a.dim_customers, as_of)
-    products = dim_products_versioned(a.dim_products, as_of)
-    sellers = dim_sellers_versioned(a.dim_sellers, as_of)
-    geo = dim_geolocation(wh.raw("geolocation", with_position=False))
-    fact = fct_order_items(fct_order_items_wide(wh.clean, customers, products, sellers, calendar))
+    calendar = calendar_range(spark)
+    customers = dim_customers_versioned(order_star.dim_customers, as_of)
+    products = dim_products_versioned(order_star.dim_products, as_of)
+    sellers = dim_sellers_versioned(order_star.dim_sellers, as_of)
+    geo = dim_geolocation(raw_geolocation)
+    fact = fct_order_items(fct_order_items_wide(clean, customers, products, sellers, calendar))
     return ItemStar(
         calendar,
         customers,
