@@ -13,14 +13,22 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
+# On write an empty text is printed as a quoted empty field; on read such a
+# field is read back as empty text (and an unquoted empty field as null).
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
+# The reader hands an unquoted empty field over as its null marker and a
+# quoted empty field as empty text; a marker that cannot occur in text keeps
+# the two apart.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as headed CSV files under ``path``."""
-    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool = False) -> DataFrame:
@@ -30,7 +38,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool
     it makes each file a single task, so use it only for such tables.  A
     byte-order mark at the start of a file is skipped by the reader.
     """
-    reader = spark.read.schema(schema).options(**CSV_OPTIONS)
+    reader = spark.read.schema(schema).options(**CSV_READ_OPTIONS)
     if multiline:
         reader = reader.option("multiLine", "true")
     return reader.csv(path)
