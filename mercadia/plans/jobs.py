@@ -77,6 +77,26 @@ def ingest_order_reviews(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _typed(spark, raw_dir, "order_reviews").drop(POS)
 
 
+def ingest_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Typed products, every row as given."""
+    return _typed(spark, raw_dir, "products").drop(POS)
+
+
+def ingest_sellers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Typed sellers, every row as given."""
+    return _typed(spark, raw_dir, "sellers").drop(POS)
+
+
+def ingest_order_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Typed payments, every row as given."""
+    return _typed(spark, raw_dir, "order_payments").drop(POS)
+
+
+def ingest_category_translation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The Portuguese-to-English category lookup."""
+    return _typed(spark, raw_dir, "category_translation").drop(POS)
+
+
 def ingest_geolocation(spark: SparkSession, raw_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Geolocation rows unchanged (repeats kept) with a batch ``created_at``."""
     return ingest.ingest_geolocation(read_raw(spark, raw_dir, "geolocation"), as_of)

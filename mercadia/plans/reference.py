@@ -39,14 +39,19 @@ def _mean(col: str) -> str:
     return f"CAST(sum({col}) AS DOUBLE) / count({col})"
 
 
-def _r2_mean(col: str) -> str:
-    """r2 of the mean of a non-negative column with at most two decimals."""
+def _r2_ratio(num: str, den: str) -> str:
+    """r2(num / den) for a sum ``num`` with at most two decimals and a count ``den``."""
+    cents = f"CAST(round(({num}) * 100) AS HUGEINT)"
     return (
-        f"CAST((2 * CAST(round(sum({col}) * 100) AS HUGEINT) * 100 + 100 * count({col})) "
-        f"// (2 * 100 * count({col})) AS DOUBLE) / 100"
+        f"CAST(sign({cents}) * ((2 * abs({cents}) + ({den})) // (2 * nullif({den}, 0))) AS DOUBLE) / 100"
     )
 
 
+def _r2_mean(col: str) -> str:
+    """r2 of the mean of a column with at most two decimals."""
+    return _r2_ratio(f"sum({col})", f"count({col})")
+
+
 _CLEAN = f"""
 cust_raw AS (SELECT *, row_number() OVER () AS pos FROM customers),
 clean_customers AS (
@@ -323,6 +328,174 @@ FROM valid v JOIN dim_products dp ON dp.product_id = v.first_product
 WHERE dp.product_category_name_english IS NOT NULL
 GROUP BY 1 ORDER BY total_revenue DESC"""
 
+
+_ITEMS = f"""
+item_rows AS (
+  SELECT i.order_id, i.order_item_id, i.product_id, i.seller_id, i.price, i.freight_value, i.pos,
+         o.customer_id, o.order_status, o.order_purchase_timestamp, o.order_approved_at,
+         o.order_delivered_carrier_date, o.order_delivered_customer_date, o.delivery_time_days,
+         o.estimated_delivery_time_days, o.is_delayed, o.delay_days
+  FROM clean_order_items i
+  JOIN delivery_metrics o ON o.order_id = i.order_id
+  JOIN clean_customers_f cu ON cu.customer_id = o.customer_id
+  JOIN clean_products pr ON pr.product_id = i.product_id
+  JOIN clean_sellers se ON se.seller_id = i.seller_id
+  WHERE o.order_purchase_timestamp::DATE BETWEEN DATE '2016-01-01' AND DATE '2020-12-31'
+),
+review_mean AS (
+  SELECT order_id, sum(review_score) AS s, count(review_score) AS n FROM clean_order_reviews GROUP BY order_id
+),
+item_fact AS (
+  SELECT r.*, CAST(r.price + r.freight_value AS DECIMAL(10,2)) AS total_order_value,
+         CASE WHEN p.total_payment IS NULL THEN NULL
+              WHEN row_number() OVER (PARTITION BY r.order_id ORDER BY r.order_item_id, r.pos) = 1
+              THEN p.total_payment ELSE 0 END AS payment_value,
+         CAST((2 * rv.s + rv.n) // (2 * rv.n) AS INTEGER) AS review_score,
+         CASE WHEN r.delivery_time_days IS NULL THEN NULL ELSE r.delay_days END AS delivery_delay_days,
+         coalesce(r.order_status = 'canceled', false) AS is_cancelled,
+         r.order_purchase_timestamp::DATE AS day,
+         CAST(strftime(r.order_purchase_timestamp, '%Y%m%d') AS INTEGER) AS purchase_date_key,
+         CAST(strftime(r.order_delivered_customer_date, '%Y%m%d') AS INTEGER) AS delivery_date_key
+  FROM item_rows r
+  LEFT JOIN order_payment_rollup p ON p.order_id = r.order_id
+  LEFT JOIN review_mean rv ON rv.order_id = r.order_id
+),
+dim_customers_b AS (
+  SELECT *, {_REGION.format(s='customer_state')} AS customer_region FROM clean_customers_f
+),
+dim_sellers_b AS (
+  SELECT *, {_REGION.format(s='seller_state')} AS seller_region FROM clean_sellers
+),
+season_of AS (
+  SELECT m, CASE WHEN m IN (12, 1, 2) THEN 'Verano' WHEN m IN (3, 4, 5) THEN 'Otoño'
+                 WHEN m IN (6, 7, 8) THEN 'Invierno' ELSE 'Primavera' END AS season
+  FROM range(1, 13) t(m)
+)"""
+
+_B = _with(_CLEAN, _DELIVERY, _ROLLUPS, _FACT, _ITEMS)
+_MONEY = "AS DECIMAL(20,2))"
+
+SALES_BY_YEAR_MONTH_SQL = _B + f"""
+SELECT CAST(year(day) AS INTEGER) AS year, CAST(month(day) AS INTEGER) AS month, monthname(day) AS month_name,
+       count(DISTINCT order_id) AS num_orders, CAST(sum(total_order_value) {_MONEY} AS total_revenue,
+       {_mean('total_order_value')} AS avg_order_value, CAST(sum(price) {_MONEY} AS product_revenue,
+       CAST(sum(freight_value) {_MONEY} AS freight_revenue
+FROM item_fact GROUP BY 1, 2, 3 ORDER BY 1, 2"""
+
+SALES_BY_WEEKDAY_SQL = _B + f"""
+SELECT dayname(day) AS day_name, CAST(dayofweek(day) AS INTEGER) AS day_of_week,
+       count(DISTINCT order_id) AS num_orders, CAST(sum(total_order_value) {_MONEY} AS total_revenue,
+       {_mean('total_order_value')} AS avg_order_value
+FROM item_fact GROUP BY 1, 2 ORDER BY 2"""
+
+SALES_BY_SEASON_SQL = _B + f"""
+SELECT s.season, count(DISTINCT order_id) AS num_orders, CAST(sum(total_order_value) {_MONEY} AS total_revenue,
+       {_mean('total_order_value')} AS avg_order_value
+FROM item_fact f JOIN season_of s ON s.m = month(f.day) GROUP BY 1 ORDER BY total_revenue DESC"""
+
+CATEGORY_ANALYSIS_SQL = _B + f"""
+SELECT dp.product_category_name_english, count(DISTINCT f.order_id) AS num_orders, count(*) AS num_items_sold,
+       CAST(sum(f.total_order_value) {_MONEY} AS total_revenue, {_mean('f.price')} AS avg_price,
+       {_mean('f.freight_value')} AS avg_freight, {_mean('f.review_score')} AS avg_rating,
+       {_mean('f.delivery_time_days')} AS avg_delivery_days
+FROM item_fact f JOIN dim_products dp ON dp.product_id = f.product_id GROUP BY 1 ORDER BY total_revenue DESC"""
+
+TOP_CATEGORIES_SQL = _B + f"""
+SELECT dp.product_category_name_english, count(DISTINCT f.order_id) AS num_orders, count(*) AS num_items,
+       CAST(sum(f.total_order_value) {_MONEY} AS total_revenue, {_mean('f.price')} AS avg_price,
+       {_mean('f.review_score')} AS avg_rating
+FROM item_fact f JOIN dim_products dp ON dp.product_id = f.product_id
+GROUP BY 1 ORDER BY total_revenue DESC, 1 LIMIT 10"""
+
+CUSTOMER_VALUE_BY_STATE_SQL = _B + f"""
+SELECT c.customer_state, c.customer_region, count(DISTINCT c.customer_unique_id) AS num_unique_customers,
+       count(DISTINCT f.order_id) AS num_orders, CAST(sum(f.total_order_value) {_MONEY} AS total_revenue,
+       {_mean('f.total_order_value')} AS avg_order_value,
+       CAST(sum(f.total_order_value) AS DOUBLE) / count(DISTINCT c.customer_unique_id) AS revenue_per_customer
+FROM item_fact f JOIN dim_customers_b c ON c.customer_id = f.customer_id GROUP BY 1, 2 ORDER BY total_revenue DESC"""
+
+V_SELLER_PERFORMANCE_SQL = _B + f"""
+SELECT s.seller_id, s.seller_state, s.seller_region, count(DISTINCT f.order_id) AS total_orders,
+       CAST(sum(f.total_order_value) {_MONEY} AS total_revenue, {_mean('f.review_score')} AS avg_rating,
+       {_mean('f.delivery_time_days')} AS avg_delivery_time, count(*) FILTER (WHERE f.is_delayed) AS delayed_orders
+FROM item_fact f JOIN dim_sellers_b s ON s.seller_id = f.seller_id GROUP BY 1, 2, 3 ORDER BY total_revenue DESC"""
+
+DELIVERY_BY_CUSTOMER_REGION_SQL = _B + f"""
+SELECT c.customer_region, c.customer_state, count(DISTINCT f.order_id) AS num_orders,
+       {_r2_mean('f.delivery_time_days')} AS avg_delivery_days,
+       {_r2_mean('f.estimated_delivery_time_days')} AS avg_estimated_days,
+       {_r2_mean('f.delivery_delay_days')} AS avg_delay_days,
+       count(*) FILTER (WHERE f.is_delayed) AS delayed_orders,
+       {_pct('count(*) FILTER (WHERE f.is_delayed)', 'count(*)')} AS pct_delayed
+FROM item_fact f JOIN dim_customers_b c ON c.customer_id = f.customer_id
+WHERE f.delivery_time_days IS NOT NULL GROUP BY 1, 2 ORDER BY avg_delivery_days"""
+
+RATING_ANALYSIS_SQL = _B + f"""
+SELECT review_score AS rating, count(DISTINCT order_id) AS num_orders,
+       {_r2_mean('total_order_value')} AS avg_order_value, {_r2_mean('delivery_time_days')} AS avg_delivery_days,
+       count(*) FILTER (WHERE is_delayed) AS delayed_orders,
+       {_pct('count(*) FILTER (WHERE is_delayed)', 'count(*)')} AS pct_delayed
+FROM item_fact WHERE review_score IS NOT NULL GROUP BY 1 ORDER BY 1 DESC"""
+
+DELAY_VS_RATING_SQL = _B + f"""
+SELECT CASE WHEN is_delayed THEN 'Con Retraso' ELSE 'Sin Retraso' END AS delivery_status,
+       count(DISTINCT order_id) AS num_orders, {_r2_mean('review_score')} AS avg_rating,
+       {_r2_mean('delivery_delay_days')} AS avg_delay_days
+FROM item_fact WHERE review_score IS NOT NULL AND delivery_time_days IS NOT NULL GROUP BY 1"""
+
+REPEAT_CUSTOMER_SEGMENTS_SQL = _B + f"""
+, per_person AS (
+  SELECT c.customer_unique_id, count(DISTINCT f.order_id) AS n, sum(f.total_order_value) AS spent
+  FROM item_fact f JOIN dim_customers_b c ON c.customer_id = f.customer_id GROUP BY 1
+)
+SELECT CASE WHEN n = 1 THEN 'Una compra' WHEN n = 2 THEN 'Dos compras' WHEN n <= 5 THEN '3-5 compras'
+            ELSE 'Más de 5 compras' END AS customer_segment,
+       count(*) AS num_customers, {_r2_mean('spent')} AS avg_lifetime_value,
+       CAST(sum(spent) {_MONEY} AS total_revenue,
+       {_pct('count(*)', '(SELECT count(*) FROM per_person)')} AS pct_customers
+FROM per_person GROUP BY 1 ORDER BY min(n)"""
+
+COHORT_REVENUE_SQL = _B + f"""
+, per_person AS (
+  SELECT c.customer_unique_id, min(year(f.day)) AS cy, min(month(f.day)) AS cm, sum(f.total_order_value) AS spent
+  FROM item_fact f JOIN dim_customers_b c ON c.customer_id = f.customer_id GROUP BY 1
+)
+SELECT CAST(cy AS INTEGER) AS cohort_year, CAST(cm AS INTEGER) AS cohort_month, count(*) AS cohort_size,
+       CAST(sum(spent) {_MONEY} AS total_revenue, {_r2_ratio('sum(spent)', 'count(*)')} AS revenue_per_customer
+FROM per_person GROUP BY 1, 2 ORDER BY 1, 2"""
+
+BUSINESS_KPIS_SQL = _B + f"""
+SELECT count(DISTINCT f.order_id) AS total_orders, count(DISTINCT c.customer_unique_id) AS total_unique_customers,
+       count(DISTINCT f.product_id) AS total_products_sold, count(DISTINCT f.seller_id) AS total_sellers,
+       CAST(sum(f.total_order_value) {_MONEY} AS total_revenue, {_r2_mean('f.total_order_value')} AS avg_order_value,
+       {_r2_mean('f.price')} AS avg_product_price, {_r2_mean('f.freight_value')} AS avg_freight,
+       {_r2_mean('f.review_score')} AS avg_rating, {_r2_mean('f.delivery_time_days')} AS avg_delivery_days,
+       count(*) FILTER (WHERE f.is_delayed) AS delayed_orders,
+       {_pct('count(*) FILTER (WHERE f.is_delayed)', 'count(*)')} AS pct_delayed,
+       count(*) FILTER (WHERE f.is_cancelled) AS cancelled_orders,
+       {_pct('count(*) FILTER (WHERE f.is_cancelled)', 'count(*)')} AS pct_cancelled
+FROM item_fact f JOIN dim_customers_b c ON c.customer_id = f.customer_id"""
+
+NULL_PROFILE_SQL = _B + """
+SELECT count(*) AS total_registros, 0::BIGINT AS customer_key_null, 0::BIGINT AS product_key_null,
+       0::BIGINT AS seller_key_null, count(*) FILTER (WHERE price IS NULL) AS price_null,
+       count(*) FILTER (WHERE review_score IS NULL) AS review_score_null
+FROM item_fact"""
+
+SCORE_DISTRIBUTION_SQL = _B + f"""
+SELECT review_score, count(*) AS cantidad,
+       {_pct('count(*)', '(SELECT count(*) FROM item_fact WHERE review_score IS NOT NULL)')} AS porcentaje
+FROM item_fact WHERE review_score IS NOT NULL GROUP BY 1 ORDER BY 1 DESC"""
+
+TOP_CUSTOMERS_SQL = _B + f"""
+SELECT c.customer_unique_id, c.customer_city, c.customer_state, c.customer_region,
+       count(DISTINCT f.order_id) AS num_orders, CAST(sum(f.total_order_value) {_MONEY} AS total_spent,
+       {_r2_mean('f.total_order_value')} AS avg_order_value, {_r2_mean('f.review_score')} AS avg_rating,
+       min(f.day) AS first_purchase, max(f.day) AS last_purchase,
+       CAST(datediff('day', min(f.day), max(f.day)) AS INTEGER) AS customer_lifetime_days
+FROM item_fact f JOIN dim_customers_b c ON c.customer_id = f.customer_id
+GROUP BY 1, 2, 3, 4 ORDER BY sum(f.total_order_value) DESC, 1, 2, 3 LIMIT 20"""
+
 _SQL = {
     "clean_customers": CLEAN_CUSTOMERS_SQL,
     "clean_products": CLEAN_PRODUCTS_SQL,
@@ -349,6 +522,22 @@ _SQL = {
     "status_distribution": STATUS_DISTRIBUTION_SQL,
     "payment_type_distribution": PAYMENT_TYPE_DISTRIBUTION_SQL,
     "top5_categories": TOP5_CATEGORIES_SQL,
+    "sales_by_year_month": SALES_BY_YEAR_MONTH_SQL,
+    "sales_by_weekday": SALES_BY_WEEKDAY_SQL,
+    "sales_by_season": SALES_BY_SEASON_SQL,
+    "category_analysis": CATEGORY_ANALYSIS_SQL,
+    "top_categories": TOP_CATEGORIES_SQL,
+    "customer_value_by_state": CUSTOMER_VALUE_BY_STATE_SQL,
+    "v_seller_performance": V_SELLER_PERFORMANCE_SQL,
+    "delivery_by_customer_region": DELIVERY_BY_CUSTOMER_REGION_SQL,
+    "rating_analysis": RATING_ANALYSIS_SQL,
+    "delay_vs_rating": DELAY_VS_RATING_SQL,
+    "repeat_customer_segments": REPEAT_CUSTOMER_SEGMENTS_SQL,
+    "cohort_revenue": COHORT_REVENUE_SQL,
+    "business_kpis": BUSINESS_KPIS_SQL,
+    "null_profile": NULL_PROFILE_SQL,
+    "score_distribution": SCORE_DISTRIBUTION_SQL,
+    "top_customers": TOP_CUSTOMERS_SQL,
 }
 
 
