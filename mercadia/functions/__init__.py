@@ -5,7 +5,7 @@ whole-stage code generation; none is a Python UDF.
 """
 
 from mercadia.functions.text import strip_space, normalize_city, upper_state
-from mercadia.functions.time import parse_time_text, elapsed_days, yyyymmdd
+from mercadia.functions.time import parse_time_text, elapsed_days, ts_literal, yyyymmdd
 from mercadia.functions.region import state_to_region, REGION_STATES
 from mercadia.functions.rounding import (
     exact_mean,
@@ -23,6 +23,7 @@ __all__ = [
     "parse_time_text",
     "elapsed_days",
     "yyyymmdd",
+    "ts_literal",
     "state_to_region",
     "REGION_STATES",
     "exact_mean",

@@ -1,5 +1,7 @@
 """Parsing and arithmetic for the warehouse's time columns."""
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,3 +35,12 @@ def yyyymmdd(col: Column) -> Column:
     """Integer day key ``yyyyMMdd`` of a date or timestamp; null stays null."""
     d = F.to_date(col)
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
+
+
+def ts_literal(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal with exactly the wall-clock value given.
+
+    Built from text, so neither the Python process's zone nor the session
+    zone can shift it.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

@@ -51,8 +51,16 @@ class Warehouse:
 
     @cached_property
     def clean(self) -> dict[str, DataFrame]:
-        """The seven cleaned tables, keyed by cleaned table name."""
-        return {name: fn(self.raw(src)) for name, (src, fn) in cleaning.CLEANERS.items()}
+        """The seven cleaned tables, keyed by cleaned table name.
+
+        They are persisted because both stars read them (cleaned orders feed
+        the calendar, the order fact and the item fact), so each raw table is
+        scanned and deduplicated once.
+        """
+        return {
+            name: fn(self.raw(src)).persist(StorageLevel.MEMORY_AND_DISK)
+            for name, (src, fn) in cleaning.CLEANERS.items()
+        }
 
     @cached_property
     def translation(self) -> DataFrame:
@@ -72,13 +80,18 @@ class Warehouse:
         """The item-grain star, persisted once built."""
         from mercadia.plans.star_items import build_item_star
 
-        star = build_item_star(
-            self.spark, self.order_star, self.clean, self.raw("geolocation", with_position=False), self.as_of
-        )
+        star = build_item_star(self.spark, self.order_star, self.clean, None, self.as_of)
         for name, df in star.tables().items():
             setattr(star, name, df.persist(StorageLevel.MEMORY_AND_DISK))
         return star
 
+    @cached_property
+    def dim_geolocation(self) -> DataFrame:
+        """The geolocation dimension, built only when asked for."""
+        from mercadia.plans.star_items import dim_geolocation
+
+        return dim_geolocation(self.raw("geolocation", with_position=False)).persist(StorageLevel.MEMORY_AND_DISK)
+
 
 _WAREHOUSES: dict[tuple[int, str], Warehouse] = {}
 

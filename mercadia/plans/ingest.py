@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercadia.functions.time import parse_time_text
+from mercadia.functions.time import parse_time_text, ts_literal
 from mercadia.operators.dedup import first_per_key
 from mercadia.sources.raw import POS
 from mercadia.sources.schemas import TIME_TEXT_COLUMNS
@@ -61,7 +61,7 @@ def ingest_geolocation(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
 
     No row is removed: the table has no key and its repeats are kept.
     """
-    return raw.withColumn("created_at", F.lit(as_of).cast("timestamp_ntz"))
+    return raw.withColumn("created_at", ts_literal(as_of))
 
 
 def ingest_table(name: str, raw: DataFrame, as_of: dt.datetime) -> DataFrame:

@@ -226,7 +226,7 @@ def dim_sellers_versioned(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def dim_geolocation(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Distinct normalised coordinate rows with region and key."""
-    return _w(spark, raw_dir).item_star.dim_geolocation
+    return _w(spark, raw_dir).dim_geolocation
 
 
 def fct_order_items(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -339,6 +339,11 @@ cohort_revenue = _item(item_reports.cohort_revenue)
 business_kpis = _item(item_reports.business_kpis)
 
 
+def cohort_by_first_purchase(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Revenue per cohort of persons, the cohort being the month of their first purchase."""
+    return item_reports.cohort_revenue(_w(spark, raw_dir).item_star, true_first_month=True)
+
+
 def mv_monthly_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Store the item-grain monthly sales table and return the stored rows."""
     root = job_root(spark, raw_dir)

@@ -496,6 +496,141 @@ SELECT c.customer_unique_id, c.customer_city, c.customer_state, c.customer_regio
 FROM item_fact f JOIN dim_customers_b c ON c.customer_id = f.customer_id
 GROUP BY 1, 2, 3, 4 ORDER BY sum(f.total_order_value) DESC, 1, 2, 3 LIMIT 20"""
 
+
+V_SALES_BY_STATE_SQL = _B + f"""
+SELECT c.customer_state, c.customer_region, count(DISTINCT f.order_id) AS total_orders,
+       CAST(sum(f.total_order_value) {_MONEY} AS total_revenue, {_mean('f.total_order_value')} AS avg_order_value,
+       {_mean('f.delivery_time_days')} AS avg_delivery_time
+FROM item_fact f JOIN dim_customers_b c ON c.customer_id = f.customer_id GROUP BY 1, 2 ORDER BY total_revenue DESC"""
+
+V_TOP_PRODUCTS_BY_CATEGORY_SQL = _B + f"""
+SELECT dp.product_category_name_english, count(DISTINCT f.order_id) AS orders_count,
+       CAST(sum(f.total_order_value) {_MONEY} AS total_revenue, {_mean('f.review_score')} AS avg_rating
+FROM item_fact f JOIN dim_products dp ON dp.product_id = f.product_id GROUP BY 1 ORDER BY total_revenue DESC"""
+
+V_SALES_TREND_SQL = _B + f"""
+SELECT CAST(year(day) AS INTEGER) AS year, CAST(quarter(day) AS INTEGER) AS quarter,
+       CAST(month(day) AS INTEGER) AS month, monthname(day) AS month_name, count(DISTINCT order_id) AS total_orders,
+       CAST(sum(total_order_value) {_MONEY} AS total_revenue, {_mean('total_order_value')} AS avg_order_value,
+       CAST(sum(price) {_MONEY} AS total_product_value, CAST(sum(freight_value) {_MONEY} AS total_freight_value
+FROM item_fact GROUP BY 1, 2, 3, 4 ORDER BY 1, 3"""
+
+MV_MONTHLY_SALES_SQL = _B + f"""
+SELECT CAST(year(day) AS INTEGER) AS year, CAST(month(day) AS INTEGER) AS month, monthname(day) AS month_name,
+       count(DISTINCT order_id) AS total_orders, CAST(sum(total_order_value) {_MONEY} AS total_revenue,
+       {_mean('total_order_value')} AS avg_order_value
+FROM item_fact GROUP BY 1, 2, 3 ORDER BY 1, 2"""
+
+CATEGORY_SALES_BY_MONTH_SQL = _B + f"""
+SELECT CAST(year(f.day) AS INTEGER) AS year, CAST(month(f.day) AS INTEGER) AS month, monthname(f.day) AS month_name,
+       dp.product_category_name_english, count(DISTINCT f.order_id) AS num_orders,
+       CAST(sum(f.price) {_MONEY} AS total_revenue, {_mean('f.price')} AS avg_price,
+       {_mean('f.review_score')} AS avg_rating
+FROM item_fact f JOIN dim_products dp ON dp.product_id = f.product_id
+GROUP BY 1, 2, 3, 4 ORDER BY 1, 2, total_revenue DESC"""
+
+DELIVERY_BY_SELLER_STATE_SQL = _B + f"""
+SELECT s.seller_state, s.seller_region, count(DISTINCT f.order_id) AS num_orders,
+       {_r2_mean('f.delivery_time_days')} AS avg_delivery_days, count(*) FILTER (WHERE f.is_delayed) AS delayed_orders,
+       {_pct('count(*) FILTER (WHERE f.is_delayed)', 'count(*)')} AS pct_delayed,
+       {_r2_mean('f.review_score')} AS avg_rating
+FROM item_fact f JOIN dim_sellers_b s ON s.seller_id = f.seller_id
+WHERE f.delivery_time_days IS NOT NULL GROUP BY 1, 2 ORDER BY num_orders DESC"""
+
+TOP_SELLERS_SQL = _B + f"""
+SELECT s.seller_id, s.seller_state, s.seller_region, count(DISTINCT f.order_id) AS num_orders,
+       count(DISTINCT f.product_id) AS num_products, CAST(sum(f.total_order_value) {_MONEY} AS total_revenue,
+       {_mean('f.total_order_value')} AS avg_order_value, {_mean('f.review_score')} AS avg_rating,
+       {_mean('f.delivery_time_days')} AS avg_delivery_days, count(*) FILTER (WHERE f.is_delayed) AS delayed_orders,
+       {_pct('count(*) FILTER (WHERE f.is_delayed)', 'count(*)')} AS pct_delayed
+FROM item_fact f JOIN dim_sellers_b s ON s.seller_id = f.seller_id
+GROUP BY 1, 2, 3 HAVING count(DISTINCT f.order_id) >= 10 ORDER BY total_revenue DESC, 1 LIMIT 50"""
+
+REGION_SUMMARY_SQL = _A + f"""
+SELECT {_REGION.format(s='cu.customer_state')} AS region, count(DISTINCT v.order_id) AS orders,
+       'R$ ' || format('{{:,.2f}}', sum(v.order_total_value)) AS revenue,
+       CAST(CAST(CAST((2 * CAST(round(sum(v.review_score) * 100) AS HUGEINT) + count(v.review_score))
+                      // (2 * count(v.review_score)) AS DECIMAL(38,0)) / 100 AS DECIMAL(38,2)) AS VARCHAR)
+         AS avg_review_score
+FROM valid v JOIN clean_customers_f cu ON cu.customer_id = v.customer_id
+GROUP BY 1 ORDER BY sum(v.order_total_value) DESC"""
+
+INGEST_CUSTOMERS_SQL = _with(_CLEAN) + """
+SELECT customer_id, customer_unique_id, customer_zip_code_prefix, customer_city, customer_state
+FROM cust_raw QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY pos) = 1"""
+
+INGEST_ORDERS_SQL = f"""
+SELECT order_id, customer_id, order_status, {_ts('order_purchase_timestamp')}, {_ts('order_approved_at')},
+       {_ts('order_delivered_carrier_date')}, {_ts('order_delivered_customer_date')},
+       {_ts('order_estimated_delivery_date')}
+FROM order_headers"""
+
+INGEST_ORDER_ITEMS_SQL = f"""
+SELECT order_id, order_item_id, product_id, seller_id, {_ts('shipping_limit_date')}, price, freight_value
+FROM order_items"""
+
+INGEST_ORDER_REVIEWS_SQL = _with(_CLEAN) + """
+SELECT review_id, order_id, review_score, review_comment_title, review_comment_message,
+       review_creation_date, review_answer_timestamp
+FROM (SELECT * EXCLUDE (review_creation_date, review_answer_timestamp), """ + _ts("review_creation_date") + ", " + \
+    _ts("review_answer_timestamp") + """ FROM rev_first)"""
+
+V_ORDERS_COMPLETE_SQL = _with(_CLEAN) + f"""
+SELECT o.order_id, o.customer_id, c.customer_unique_id, c.customer_city, c.customer_state, o.order_status,
+       {_ts('o.order_purchase_timestamp').replace(' AS o.order_purchase_timestamp', ' AS order_purchase_timestamp')},
+       {_ts('o.order_delivered_customer_date').replace(' AS o.', ' AS ')},
+       {_ts('o.order_estimated_delivery_date').replace(' AS o.', ' AS ')}
+FROM order_headers o
+JOIN (SELECT * FROM cust_raw QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY pos) = 1) c
+  ON c.customer_id = o.customer_id"""
+
+V_ORDER_ITEMS_DETAIL_SQL = """
+SELECT i.order_id, i.order_item_id, i.product_id, p.product_category_name, i.seller_id, i.price, i.freight_value,
+       CAST(i.price + i.freight_value AS DECIMAL(11,2)) AS total_value
+FROM order_items i JOIN (SELECT DISTINCT product_id, product_category_name FROM products) p
+  ON p.product_id = i.product_id"""
+
+LOAD_HISTORY_SQL = """
+SELECT etl_id, etl_name, start_time, end_time,
+       CAST(date_diff('second', start_time, end_time) AS DOUBLE) / 60 AS duration_minutes, status, records_processed
+FROM etl_runs ORDER BY etl_id DESC LIMIT 10"""
+
+# Tables whose surrogate keys are open: their rows without the key columns.
+DIM_CUSTOMERS_ROWS_SQL = _with(_CLEAN) + f"""
+SELECT customer_id, customer_unique_id, customer_zip_code_prefix, customer_city, customer_state,
+       {_REGION.format(s='customer_state')} AS customer_region
+FROM clean_customers_f"""
+
+DIM_PRODUCTS_ROWS_SQL = _A + """
+SELECT * FROM dim_products"""
+
+DIM_GEOLOCATION_ROWS_SQL = f"""
+SELECT DISTINCT geolocation_zip_code_prefix, geolocation_lat, geolocation_lng,
+       trim(lower(geolocation_city), {_WS}) AS geolocation_city, upper(geolocation_state) AS geolocation_state,
+       {_REGION.format(s='upper(geolocation_state)')} AS geolocation_region
+FROM geolocation"""
+
+FCT_SALES_MONTHLY_ROWS_SQL = _B + f"""
+SELECT product_id, CAST(year(day) AS INTEGER) AS year, CAST(month(day) AS INTEGER) AS month,
+       CAST(count(*) AS INTEGER) AS total_quantity, CAST(sum(price) AS DECIMAL(12,2)) AS total_revenue,
+       CAST(sum(freight_value) AS DECIMAL(12,2)) AS total_freight,
+       CAST(CAST((2 * CAST(round(sum(price) * 100) AS HUGEINT) + count(price)) // (2 * count(price))
+                 AS DECIMAL(38,0)) / 100 AS DECIMAL(10,2)) AS avg_price,
+       CAST(count(DISTINCT order_id) AS INTEGER) AS num_orders
+FROM item_fact GROUP BY 1, 2, 3"""
+
+FCT_CUSTOMER_SUMMARY_ROWS_SQL = _B + """
+SELECT customer_id, CAST(count(DISTINCT order_id) AS INTEGER) AS total_orders,
+       CAST(sum(total_order_value) AS DECIMAL(12,2)) AS total_spent,
+       CAST(CAST((2 * CAST(round(sum(total_order_value) * 100) AS HUGEINT) + count(DISTINCT order_id))
+                 // (2 * count(DISTINCT order_id)) AS DECIMAL(38,0)) / 100 AS DECIMAL(10,2)) AS avg_order_value,
+       min(day) AS first_purchase_date, max(day) AS last_purchase_date,
+       CAST(datediff('day', min(day), max(day)) AS INTEGER) AS customer_lifetime_days,
+       CAST(CAST((2 * sum(review_score) * 100 + count(review_score)) // (2 * count(review_score)) AS DECIMAL(38,0))
+            / 100 AS DECIMAL(3,2)) AS avg_review_score,
+       count(DISTINCT order_id) > 1 AS is_repeat_customer
+FROM item_fact GROUP BY 1"""
+
 _SQL = {
     "clean_customers": CLEAN_CUSTOMERS_SQL,
     "clean_products": CLEAN_PRODUCTS_SQL,
@@ -538,9 +673,41 @@ _SQL = {
     "null_profile": NULL_PROFILE_SQL,
     "score_distribution": SCORE_DISTRIBUTION_SQL,
     "top_customers": TOP_CUSTOMERS_SQL,
+    "v_sales_by_state": V_SALES_BY_STATE_SQL,
+    "v_top_products_by_category": V_TOP_PRODUCTS_BY_CATEGORY_SQL,
+    "v_sales_trend": V_SALES_TREND_SQL,
+    "mv_monthly_sales": MV_MONTHLY_SALES_SQL,
+    "category_sales_by_month": CATEGORY_SALES_BY_MONTH_SQL,
+    "delivery_by_seller_state": DELIVERY_BY_SELLER_STATE_SQL,
+    "top_sellers": TOP_SELLERS_SQL,
+    "region_summary": REGION_SUMMARY_SQL,
+    "ingest_customers": INGEST_CUSTOMERS_SQL,
+    "ingest_orders": INGEST_ORDERS_SQL,
+    "ingest_order_items": INGEST_ORDER_ITEMS_SQL,
+    "ingest_order_reviews": INGEST_ORDER_REVIEWS_SQL,
+    "v_orders_complete": V_ORDERS_COMPLETE_SQL,
+    "v_order_items_detail": V_ORDER_ITEMS_DETAIL_SQL,
+    "load_history": LOAD_HISTORY_SQL,
+}
+
+# Query name -> (SQL of its rows without surrogate keys, key columns to leave out).
+_KEYLESS = {
+    "dim_customers": (DIM_CUSTOMERS_ROWS_SQL, ["customer_key"]),
+    "dim_products": (DIM_PRODUCTS_ROWS_SQL, ["product_key"]),
+    "dim_geolocation": (DIM_GEOLOCATION_ROWS_SQL, ["geolocation_key"]),
+    "fct_sales_monthly": (FCT_SALES_MONTHLY_ROWS_SQL, ["sales_monthly_key", "product_key"]),
+    "fct_customer_summary": (FCT_CUSTOMER_SUMMARY_ROWS_SQL, ["customer_summary_key", "customer_key"]),
 }
 
 
 def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL text (DuckDB dialect)."""
     return dict(_SQL)
+
+
+def reference_sql_without_keys() -> dict[str, tuple[str, list[str]]]:
+    """Query name -> (SQL of its rows without surrogate keys, key columns).
+
+    For tables whose key values are open: compare the other columns.
+    """
+    return dict(_KEYLESS)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from mercadia.functions.region import state_to_region
 from mercadia.functions.rounding import round_half_up
 from mercadia.functions.text import normalize_city, upper_state
-from mercadia.functions.time import yyyymmdd
+from mercadia.functions.time import ts_literal, yyyymmdd
 from mercadia.operators.keys import with_dense_key
 from mercadia.operators.relational import insert_if_absent
 from mercadia.plans.star_orders import delivery_metrics, order_payment_rollup, review_sums
@@ -89,8 +89,8 @@ def calendar_range(
 def _history(df: DataFrame, as_of: dt.datetime) -> DataFrame:
     return df.withColumns(
         {
-            "valid_from": F.lit(as_of).cast("timestamp_ntz"),
-            "valid_to": F.lit(OPEN_END).cast("timestamp_ntz"),
+            "valid_from": ts_literal(as_of),
+            "valid_to": ts_literal(OPEN_END),
             "is_current": F.lit(True),
         }
     )
@@ -308,7 +308,8 @@ def fct_sales_monthly(fact: DataFrame, products: DataFrame) -> DataFrame:
         .select("product_key", "product_id", "year", "month", "total_quantity", "total_revenue", "total_freight",
                 "avg_price", "num_orders")
     )
-    return with_dense_key(summary, "sales_monthly_key", ["product_id", "year", "month"])
+    # Aggregated rows of a materialised fact: cheap to read twice.
+    return with_dense_key(summary, "sales_monthly_key", ["product_id", "year", "month"], checkpoint=False)
 
 
 def _key_to_date(col: str) -> F.Column:
@@ -346,7 +347,7 @@ def fct_customer_summary(fact: DataFrame, customers: DataFrame) -> DataFrame:
             (F.col("total_orders") > 1).alias("is_repeat_customer"),
         )
     )
-    return with_dense_key(summary, "customer_summary_key", ["customer_id", "customer_key"])
+    return with_dense_key(summary, "customer_summary_key", ["customer_id", "customer_key"], checkpoint=False)
 
 
 # ------------------------------------------------------------ SCD type 2 merge
@@ -370,7 +371,7 @@ def scd2_merge(
     the old maximum.  Only current rows are compared, so a history of any
     length is carried through unchanged.
     """
-    ts = F.lit(as_of).cast("timestamp_ntz")
+    ts = ts_literal(as_of)
     cur = dimension.where(F.col("is_current"))
     old = dimension.where(~F.col("is_current"))
     # A marker column tells a matched snapshot row from a missing one, since
@@ -398,7 +399,7 @@ def scd2_merge(
         natural_key,
         *tracked,
         ts.alias("valid_from"),
-        F.lit(OPEN_END).cast("timestamp_ntz").alias("valid_to"),
+        ts_literal(OPEN_END).alias("valid_to"),
         F.lit(True).alias("is_current"),
     )
     cols = dimension.columns
@@ -413,14 +414,14 @@ class ItemStar:
     dim_customers: DataFrame
     dim_products: DataFrame
     dim_sellers: DataFrame
-    dim_geolocation: DataFrame
+    dim_geolocation: DataFrame | None
     fct_order_items: DataFrame
     fct_sales_monthly: DataFrame
     fct_customer_summary: DataFrame
 
     def tables(self) -> dict[str, DataFrame]:
         """Stored name -> frame, dimensions before facts."""
-        return {
+        tables = {
             "dim_date": self.dim_date,
             "dim_customers": self.dim_customers,
             "dim_products": self.dim_products,
@@ -430,26 +431,28 @@ class ItemStar:
             "fct_sales_monthly": self.fct_sales_monthly,
             "fct_customer_summary": self.fct_customer_summary,
         }
+        return {k: v for k, v in tables.items() if v is not None}
 
 
 def build_item_star(
     spark: SparkSession,
     order_star,
     clean: dict[str, DataFrame],
-    raw_geolocation: DataFrame,
+    raw_geolocation: DataFrame | None,
     as_of: dt.datetime,
 ) -> ItemStar:
     """Build the item-grain tables with one ``as_of``.
 
     The versioned dimensions extend the order-grain dimensions of
     ``order_star`` (same rows and keys); the fact and both summaries use
-    those same keys.
+    those same keys.  Without ``raw_geolocation`` the geolocation dimension
+    is left out (it is independent of the other tables).
     """
     calendar = calendar_range(spark)
     customers = dim_customers_versioned(order_star.dim_customers, as_of)
     products = dim_products_versioned(order_star.dim_products, as_of)
     sellers = dim_sellers_versioned(order_star.dim_sellers, as_of)
-    geo = dim_geolocation(raw_geolocation)
+    geo = dim_geolocation(raw_geolocation) if raw_geolocation is not None else None
     fact = fct_order_items(fct_order_items_wide(clean, customers, products, sellers, calendar))
     return ItemStar(
         calendar,

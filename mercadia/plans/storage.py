@@ -17,6 +17,7 @@ replaces rather than appends.
 import re
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,6 +72,23 @@ def publish(df: DataFrame, root: str, name: str) -> DataFrame:
     return spark.table(table)
 
 
+def publish_many(frames: dict[str, DataFrame], root: str, max_parallel: int = 8) -> dict[str, DataFrame]:
+    """Publish independent tables at the same time; name -> stored frame.
+
+    Each table is its own Spark job, submitted from its own driver thread,
+    so small tables do not wait for each other.  Use it only for tables
+    that do not depend on one another.  The first failure is raised after
+    the other writes finish.
+    """
+    if not frames:
+        return {}
+    first = next(iter(frames.values()))
+    _ensure_database(first.sparkSession, root)
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(frames))) as pool:
+        futures = {name: pool.submit(publish, df, root, name) for name, df in frames.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def stored(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The current snapshot of stored table ``name`` under ``root``."""
     return spark.table(f"{database_name(root)}.{name}")

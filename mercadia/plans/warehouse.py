@@ -10,6 +10,7 @@ stored, which also cuts the lineage a lost executor would have to replay.
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, Str
 
 from mercadia.plans import marts, quality, storage
 from mercadia.plans.context import Warehouse
+from mercadia.functions.time import ts_literal
 from mercadia.plans.ingest import ingest_table
 from mercadia.plans.star_items import (
     calendar_range,
@@ -122,13 +124,16 @@ SNAPSHOT_SCHEMA = StructType(
 def stage_snapshot(spark: SparkSession, raw_dir: str, root: str, as_of: dt.datetime) -> DataFrame:
     """Snapshot the nine typed tables into the lake; report rows and size."""
     ensure_operational(spark, raw_dir, root, as_of)
+    observed = {name: Observation(f"lake_{name}") for name in SOURCE_TABLES}
+    frames = {
+        name: storage.stored(spark, f"{root}/{OPERATIONAL}", name).observe(obs, F.count(F.lit(1)).alias("n"))
+        for name, obs in observed.items()
+    }
+    storage.publish_many(frames, f"{root}/{LAKE}")
     report = []
     for name in SOURCE_TABLES:
-        typed = storage.stored(spark, f"{root}/{OPERATIONAL}", name)
-        obs = Observation(f"lake_{name}")
-        storage.publish(typed.observe(obs, F.count(F.lit(1)).alias("n")), f"{root}/{LAKE}", name)
         location = storage.table_location(spark, f"{root}/{LAKE}", name)
-        report.append((name, obs.get["n"], _folder_bytes(spark, location) / 1048576.0))
+        report.append((name, observed[name].get["n"], _folder_bytes(spark, location) / 1048576.0))
     return _manifest(spark, report, SNAPSHOT_SCHEMA)
 
 
@@ -139,11 +144,12 @@ COUNT_SCHEMA = StructType([StructField("table_name", StringType()), StructField(
 def clean_all(spark: SparkSession, raw_dir: str, root: str) -> DataFrame:
     """Store the seven cleaned tables and report each one's row count."""
     wh = Warehouse(spark, raw_dir)
-    report = []
-    for name, df in wh.clean.items():
-        obs = Observation(f"clean_{name}")
-        storage.publish(df.drop(POS).observe(obs, F.count(F.lit(1)).alias("n")), f"{root}/{CLEAN}", name)
-        report.append((name, obs.get["n"]))
+    observed = {name: Observation(f"clean_{name}") for name in wh.clean}
+    frames = {
+        name: df.drop(POS).observe(observed[name], F.count(F.lit(1)).alias("n")) for name, df in wh.clean.items()
+    }
+    storage.publish_many(frames, f"{root}/{CLEAN}")
+    report = [(name, observed[name].get["n"]) for name in wh.clean]
     return _manifest(spark, report, COUNT_SCHEMA)
 
 
@@ -162,11 +168,11 @@ def build_star_orders(spark: SparkSession, wh: Warehouse, root: str) -> DataFram
         "dim_sellers": dim_sellers(clean["sellers"]),
         "dim_date": dim_date(clean["orders"]),
     }
-    stored = {}
-    for name, df in dims.items():
-        obs = Observation(f"star_{name}")
-        stored[name] = storage.publish(df.observe(obs, F.count(F.lit(1)).alias("n")), out, name)
-        counts[name] = obs.get["n"]
+    observed = {name: Observation(f"star_{name}") for name in dims}
+    stored = storage.publish_many(
+        {name: df.observe(observed[name], F.count(F.lit(1)).alias("n")) for name, df in dims.items()}, out
+    )
+    counts.update({name: obs.get["n"] for name, obs in observed.items()})
     fact = fct_orders(
         clean["orders"],
         clean["order_items"],
@@ -208,7 +214,7 @@ STAR_ITEM_TABLES = [
 
 def _audited(df: DataFrame, created_at: dt.datetime) -> DataFrame:
     """Stamp the storing time on every row (``created_at``, ``updated_at``)."""
-    ts = F.lit(created_at).cast("timestamp_ntz")
+    ts = ts_literal(created_at)
     return df.withColumns({"created_at": ts, "updated_at": ts})
 
 
@@ -220,22 +226,38 @@ def build_star_items(spark: SparkSession, wh: Warehouse, root: str, as_of: dt.da
     a = wh.order_star
     counts, stored = {}, {}
 
-    def put(name: str, df: DataFrame) -> DataFrame:
-        obs = Observation(f"items_{name}")
-        stored[name] = storage.publish(_audited(df, stamp).observe(obs, F.count(F.lit(1)).alias("n")), out, name)
-        counts[name] = obs.get["n"]
-        return stored[name]
-
-    put("dim_date", calendar_range(spark))
-    put("dim_customers", dim_customers_versioned(a.dim_customers, as_of))
-    put("dim_products", dim_products_versioned(a.dim_products, as_of))
-    put("dim_sellers", dim_sellers_versioned(a.dim_sellers, as_of))
-    put("dim_geolocation", dim_geolocation(wh.raw("geolocation", with_position=False)))
+    def put(frames: dict[str, DataFrame]) -> None:
+        observed = {name: Observation(f"items_{name}") for name in frames}
+        stored.update(
+            storage.publish_many(
+                {
+                    name: _audited(df, stamp).observe(observed[name], F.count(F.lit(1)).alias("n"))
+                    for name, df in frames.items()
+                },
+                out,
+            )
+        )
+        counts.update({name: obs.get["n"] for name, obs in observed.items()})
+
+    put(
+        {
+            "dim_date": calendar_range(spark),
+            "dim_customers": dim_customers_versioned(a.dim_customers, as_of),
+            "dim_products": dim_products_versioned(a.dim_products, as_of),
+            "dim_sellers": dim_sellers_versioned(a.dim_sellers, as_of),
+            "dim_geolocation": dim_geolocation(wh.raw("geolocation", with_position=False)),
+        }
+    )
     wide = fct_order_items_wide(wh.clean, stored["dim_customers"], stored["dim_products"], stored["dim_sellers"],
                                 stored["dim_date"])
-    fact = put("fct_order_items", fct_order_items(wide))
-    put("fct_sales_monthly", fct_sales_monthly(fact, stored["dim_products"]))
-    put("fct_customer_summary", fct_customer_summary(fact, stored["dim_customers"]))
+    put({"fct_order_items": fct_order_items(wide)})
+    fact = stored["fct_order_items"]
+    put(
+        {
+            "fct_sales_monthly": fct_sales_monthly(fact, stored["dim_products"]),
+            "fct_customer_summary": fct_customer_summary(fact, stored["dim_customers"]),
+        }
+    )
     return _manifest(spark, [(n, counts[n]) for n in STAR_ITEM_TABLES], COUNT_SCHEMA)
 
 
@@ -273,17 +295,24 @@ def load_warehouse(spark: SparkSession, wh: Warehouse, root: str) -> DataFrame:
     star = stored_order_star(spark, wh, root)
     target = f"{root}/{SERVING}"
     sources = star.tables()
-    for name, df in sources.items():
-        storage.publish(df.limit(0), target, name)
+    storage.publish_many({name: df.limit(0) for name, df in sources.items()}, target)
+    observed = {name: Observation(f"read_{name}") for name in sources}
+    typed = {
+        name: df.select(*[F.col(c).cast(t) for c, t in df.dtypes]).observe(observed[name], F.count(F.lit(1)).alias("n"))
+        for name, df in sources.items()
+    }
     report = []
-    for name, df in sources.items():
-        obs = Observation(f"read_{name}")
-        loaded = storage.publish(df.select(*[F.col(c).cast(t) for c, t in df.dtypes]).observe(
-            obs, F.count(F.lit(1)).alias("n")), target, name)
-        rows_read, rows_loaded = obs.get["n"], loaded.count()
-        report.append((name, rows_read, rows_loaded, rows_read == rows_loaded))
-        if rows_read != rows_loaded:
-            raise LoadError(f"{name}: read {rows_read} rows, loaded {rows_loaded}")
+
+    def check(names: list[str], loaded: dict[str, DataFrame]) -> None:
+        for name in names:
+            rows_read, rows_loaded = observed[name].get["n"], loaded[name].count()
+            report.append((name, rows_read, rows_loaded, rows_read == rows_loaded))
+            if rows_read != rows_loaded:
+                raise LoadError(f"{name}: read {rows_read} rows, loaded {rows_loaded}")
+
+    dims = [n for n in sources if n != "fct_orders"]
+    check(dims, storage.publish_many({n: typed[n] for n in dims}, target))
+    check(["fct_orders"], {"fct_orders": storage.publish(typed["fct_orders"], target, "fct_orders")})
     served = {n: storage.stored(spark, target, n) for n in sources}
     integrity = quality.referential_integrity(
         served["fct_orders"], served["dim_customers"], served["dim_products"], served["dim_sellers"],
@@ -292,11 +321,15 @@ def load_warehouse(spark: SparkSession, wh: Warehouse, root: str) -> DataFrame:
     for row in integrity.where(~F.col("passed")).collect():
         log.warning("fct_orders.%s: %d orphan rows", row.key_column, row.orphans)
     db = storage.database_name(target)
-    for name in sources:
+
+    def analyze(name: str) -> None:
         try:
             spark.sql(f"ANALYZE TABLE {db}.{name} COMPUTE STATISTICS FOR ALL COLUMNS")
         except Exception as exc:  # statistics only help the planner; a failure must not fail the load
             log.warning("statistics of %s failed: %s", name, exc)
+
+    with ThreadPoolExecutor(max_workers=len(sources)) as pool:
+        list(pool.map(analyze, sources))
     return _manifest(spark, report, LOAD_SCHEMA)
 
 

@@ -16,6 +16,7 @@ JOB_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.parquet.compression.codec": "snappy",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
