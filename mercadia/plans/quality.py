@@ -7,7 +7,7 @@ small frame per table and stack them with ``unionByName``.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -69,25 +69,21 @@ def _stack(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def _rules_of_table(name: str, df: DataFrame) -> DataFrame:
-    """Key, not-null and length violations of one table in a single scan."""
-    aggs = []
-    labels = []
-    key = PRIMARY_KEYS.get(name)
-    if key:
-        aggs.append((F.count(F.lit(1)) - F.count_distinct(*key)).alias("v0"))
-        labels.append(("primary_key", ",".join(key)))
-        for c in key + NOT_NULL.get(name, []):
-            aggs.append(F.count_if(F.col(c).isNull()).alias(f"v{len(aggs)}"))
-            labels.append(("not_null", c))
-    else:
-        for c in NOT_NULL.get(name, []):
-            aggs.append(F.count_if(F.col(c).isNull()).alias(f"v{len(aggs)}"))
-            labels.append(("not_null", c))
+def row_rule_metrics(name: str) -> list[tuple[str, str, Column]]:
+    """(rule, column, violation count) of the rules checked row by row.
+
+    Not-null and length rules need no shuffle: they can be counted during
+    any pass over the table (e.g. as observed metrics of its write).
+    """
+    rules = []
+    for c in PRIMARY_KEYS.get(name, []) + NOT_NULL.get(name, []):
+        rules.append(("not_null", c, F.count_if(F.col(c).isNull())))
     for c, n in MAX_LENGTHS.get(name, {}).items():
-        aggs.append(F.count_if(F.char_length(F.col(c)) > n).alias(f"v{len(aggs)}"))
-        labels.append(("max_length", c))
-    one = df.agg(*aggs)
+        rules.append(("max_length", c, F.count_if(F.char_length(F.col(c)) > n)))
+    return rules
+
+
+def _violation_rows(name: str, one: DataFrame, labels: list[tuple[str, str]]) -> DataFrame:
     rows = [
         F.struct(
             F.lit(name).alias("table_name"),
@@ -100,14 +96,25 @@ def _rules_of_table(name: str, df: DataFrame) -> DataFrame:
     return one.select(F.inline(F.array(*rows)))
 
 
-def check_constraints(raw: dict[str, DataFrame]) -> DataFrame:
-    """Violations of the source schema's key, not-null, foreign-key and length rules.
+def _rules_of_table(name: str, df: DataFrame, with_row_rules: bool = True) -> DataFrame | None:
+    """Key (and, optionally, not-null and length) violations of one table in one scan."""
+    aggs, labels = [], []
+    key = PRIMARY_KEYS.get(name)
+    if key:
+        aggs.append(F.count(F.lit(1)) - F.count_distinct(*key))
+        labels.append(("primary_key", ",".join(key)))
+    if with_row_rules:
+        for rule, col, metric in row_rule_metrics(name):
+            aggs.append(metric)
+            labels.append((rule, col))
+    if not aggs:
+        return None
+    one = df.agg(*[a.alias(f"v{i}") for i, a in enumerate(aggs)])
+    return _violation_rows(name, one, labels)
 
-    One row per rule, zero counts included.  A foreign-key violation is a
-    non-null value with no parent row (an anti join against the parent's
-    distinct keys).  Nothing is dropped or fixed.
-    """
-    frames = [_rules_of_table(name, df) for name, df in raw.items()]
+
+def _foreign_key_rows(raw: dict[str, DataFrame]) -> list[DataFrame]:
+    frames = []
     for child, col, parent, pcol in FOREIGN_KEYS:
         if child in raw and parent in raw:
             missing = orphan_rows(raw[child].select(col), col, raw[parent], pcol, null_is_orphan=False)
@@ -119,7 +126,28 @@ def check_constraints(raw: dict[str, DataFrame]) -> DataFrame:
                     F.col("violations").cast("long"),
                 )
             )
-    return _stack(frames)
+    return frames
+
+
+def key_violations(raw: dict[str, DataFrame]) -> DataFrame:
+    """Primary-key and foreign-key violations only (the rules that need a shuffle).
+
+    These read only key columns; the row-by-row rules can be counted during
+    another pass (see :func:`row_rule_metrics`).
+    """
+    frames = [f for name, df in raw.items() if (f := _rules_of_table(name, df, with_row_rules=False)) is not None]
+    return _stack(frames + _foreign_key_rows(raw))
+
+
+def check_constraints(raw: dict[str, DataFrame]) -> DataFrame:
+    """Violations of the source schema's key, not-null, foreign-key and length rules.
+
+    One row per rule, zero counts included.  A foreign-key violation is a
+    non-null value with no parent row (an anti join against the parent's
+    distinct keys).  Nothing is dropped or fixed.
+    """
+    frames = [f for name, df in raw.items() if (f := _rules_of_table(name, df)) is not None]
+    return _stack(frames + _foreign_key_rows(raw))
 
 
 def referential_integrity(

@@ -631,6 +631,49 @@ SELECT customer_id, CAST(count(DISTINCT order_id) AS INTEGER) AS total_orders,
        count(DISTINCT order_id) > 1 AS is_repeat_customer
 FROM item_fact GROUP BY 1"""
 
+
+
+def _constraint_sql() -> str:
+    """Violations per declared rule, as one UNION ALL over the raw tables."""
+    from mercadia.plans.quality import FOREIGN_KEYS, MAX_LENGTHS, NOT_NULL, PRIMARY_KEYS
+
+    parts = []
+    for table, key in PRIMARY_KEYS.items():
+        all_set = " AND ".join(f"{k} IS NOT NULL" for k in key)
+        tup = ", ".join(key)
+        parts.append(
+            f"SELECT '{table}' AS table_name, 'primary_key' AS rule, '{','.join(key)}' AS column_name, "
+            f"CAST(count(*) - count(DISTINCT ({tup}, 0)) FILTER (WHERE {all_set}) AS BIGINT) AS violations "
+            f"FROM {table}"
+        )
+        for col in key + NOT_NULL.get(table, []):
+            parts.append(
+                f"SELECT '{table}', 'not_null', '{col}', CAST(count(*) FILTER (WHERE {col} IS NULL) AS BIGINT) "
+                f"FROM {table}"
+            )
+    for table, cols in NOT_NULL.items():
+        if table not in PRIMARY_KEYS:
+            for col in cols:
+                parts.append(
+                    f"SELECT '{table}', 'not_null', '{col}', CAST(count(*) FILTER (WHERE {col} IS NULL) AS BIGINT) "
+                    f"FROM {table}"
+                )
+    for child, col, parent, pcol in FOREIGN_KEYS:
+        parts.append(
+            f"SELECT '{child}', 'foreign_key', '{col}', CAST(count(*) AS BIGINT) FROM {child} c "
+            f"WHERE c.{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{pcol} = c.{col})"
+        )
+    for table, cols in MAX_LENGTHS.items():
+        for col, n in cols.items():
+            parts.append(
+                f"SELECT '{table}', 'max_length', '{col}', "
+                f"CAST(count(*) FILTER (WHERE length({col}) > {n}) AS BIGINT) FROM {table}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_CONSTRAINTS_SQL = _constraint_sql()
+
 _SQL = {
     "clean_customers": CLEAN_CUSTOMERS_SQL,
     "clean_products": CLEAN_PRODUCTS_SQL,
@@ -688,6 +731,7 @@ _SQL = {
     "v_orders_complete": V_ORDERS_COMPLETE_SQL,
     "v_order_items_detail": V_ORDER_ITEMS_DETAIL_SQL,
     "load_history": LOAD_HISTORY_SQL,
+    "check_constraints": CHECK_CONSTRAINTS_SQL,
 }
 
 # Query name -> (SQL of its rows without surrogate keys, key columns to leave out).

@@ -88,21 +88,31 @@ def ingest_sources(spark: SparkSession, raw_dir: str, root: str, as_of: dt.datet
     """Type the nine raw tables, parents first, into operational tables.
 
     Violations of keys, not-null, foreign-key and length rules are reported
-    in the log; no row is dropped for them.  Counts of rows read and loaded
-    are observed during the single write of each table.  A failing table
-    stops the job; a rerun replaces every table.
+    in the log; no row is dropped for them.  Key and foreign-key checks read
+    only key columns; the row-by-row rules and the counts of rows read and
+    loaded are observed during the single write of each table.  A failing
+    table stops the job; a rerun replaces every table.
     """
     raws = {name: read_raw(spark, raw_dir, name, with_position=name in _ORDERED_SOURCES) for name in SOURCE_TABLES}
-    for row in quality.check_constraints(raws).where(F.col("violations") > 0).collect():
+    for row in quality.key_violations(raws).where(F.col("violations") > 0).collect():
         log.warning("%s %s %s: %d violations", row.table_name, row.rule, row.column_name, row.violations)
     out_root = f"{root}/{OPERATIONAL}"
     report = []
     for name in SOURCE_TABLES:
+        # Rows read and the row-by-row rule checks are observed during the
+        # table's single write; no separate scan is needed for them.
+        rules = quality.row_rule_metrics(name)
         read_obs, load_obs = Observation(f"read_{name}"), Observation(f"load_{name}")
-        raw = raws[name].observe(read_obs, F.count(F.lit(1)).alias("n"))
+        raw = raws[name].observe(
+            read_obs, F.count(F.lit(1)).alias("n"), *[m.alias(f"v{i}") for i, (_, _, m) in enumerate(rules)]
+        )
         typed = ingest_table(name, raw, as_of).drop(POS).observe(load_obs, F.count(F.lit(1)).alias("n"))
         storage.publish(typed, out_root, name)
-        report.append((name, read_obs.get["n"], load_obs.get["n"]))
+        seen = read_obs.get
+        for i, (rule, col, _) in enumerate(rules):
+            if seen[f"v{i}"]:
+                log.warning("%s %s %s: %d violations", name, rule, col, seen[f"v{i}"])
+        report.append((name, seen["n"], load_obs.get["n"]))
     return _manifest(spark, report, INGEST_SCHEMA)
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField
+from pyspark.sql.types import LongType, StructField, StructType
 
 from mercadia.sources.raw import POS
 from mercadia.sources.schemas import RAW_SCHEMAS
@@ -10,7 +10,7 @@ from mercadia.sources.schemas import RAW_SCHEMAS
 
 def raw_frame(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
     """Raw table ``name`` from ``rows``, carrying their list order as ``_pos``."""
-    schema = RAW_SCHEMAS[name].add(StructField("__i", LongType()))
+    schema = StructType([*RAW_SCHEMAS[name].fields, StructField("__i", LongType())])
     df = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], schema)
     pos = F.struct(F.lit(f"{name}.parquet").alias("file"), F.col("__i").alias("row"))
     return df.withColumn(POS, pos).drop("__i")
