@@ -47,6 +47,12 @@ SERVING = "serving"
 MARTS = "marts"
 RUN_LOG = "run_log"
 
+# Load order of the source tables: every table after the tables it refers to.
+LOAD_LEVELS = [
+    ["customers", "sellers", "products", "category_translation", "geolocation"],
+    ["order_headers"],
+    ["order_items", "order_payments", "order_reviews"],
+]
 # Source tables deduplicated at ingestion (so their table order matters).
 _ORDERED_SOURCES = {"customers", "order_reviews"}
 
@@ -85,7 +91,7 @@ INGEST_SCHEMA = StructType(
 
 
 def ingest_sources(spark: SparkSession, raw_dir: str, root: str, as_of: dt.datetime) -> DataFrame:
-    """Type the nine raw tables, parents first, into operational tables.
+    """Type the nine raw tables, parents first (see :data:`LOAD_LEVELS`), into operational tables.
 
     Violations of keys, not-null, foreign-key and length rules are reported
     in the log; no row is dropped for them.  Key and foreign-key checks read
@@ -97,17 +103,25 @@ def ingest_sources(spark: SparkSession, raw_dir: str, root: str, as_of: dt.datet
     for row in quality.key_violations(raws).where(F.col("violations") > 0).collect():
         log.warning("%s %s %s: %d violations", row.table_name, row.rule, row.column_name, row.violations)
     out_root = f"{root}/{OPERATIONAL}"
+    observed = {}
+    for level in LOAD_LEVELS:
+        # Tables of one level have no parent among each other and are written
+        # together; a failure ends the run before the next level starts.
+        frames = {}
+        for name in level:
+            # Rows read and the row-by-row rule checks are observed during
+            # the table's single write; no separate scan is needed for them.
+            rules = quality.row_rule_metrics(name)
+            read_obs, load_obs = Observation(f"read_{name}"), Observation(f"load_{name}")
+            raw = raws[name].observe(
+                read_obs, F.count(F.lit(1)).alias("n"), *[m.alias(f"v{i}") for i, (_, _, m) in enumerate(rules)]
+            )
+            frames[name] = ingest_table(name, raw, as_of).drop(POS).observe(load_obs, F.count(F.lit(1)).alias("n"))
+            observed[name] = (rules, read_obs, load_obs)
+        storage.publish_many(frames, out_root)
     report = []
     for name in SOURCE_TABLES:
-        # Rows read and the row-by-row rule checks are observed during the
-        # table's single write; no separate scan is needed for them.
-        rules = quality.row_rule_metrics(name)
-        read_obs, load_obs = Observation(f"read_{name}"), Observation(f"load_{name}")
-        raw = raws[name].observe(
-            read_obs, F.count(F.lit(1)).alias("n"), *[m.alias(f"v{i}") for i, (_, _, m) in enumerate(rules)]
-        )
-        typed = ingest_table(name, raw, as_of).drop(POS).observe(load_obs, F.count(F.lit(1)).alias("n"))
-        storage.publish(typed, out_root, name)
+        rules, read_obs, load_obs = observed[name]
         seen = read_obs.get
         for i, (rule, col, _) in enumerate(rules):
             if seen[f"v{i}"]:
