@@ -229,8 +229,9 @@ def segment_order(segment: Column, labels: list[str]) -> Column:
 def mv_customer_recurrence(fact: DataFrame) -> DataFrame:
     """Valid orders per customer record, then customers per order-count segment.
 
-    The second level averages the per-customer means; those are rounded to
-    six decimals first so the mean of means is the same on any engine.
+    The second level averages the per-customer means.  Those are carried
+    as decimals with twelve places (rounded exactly), so their sum is exact
+    and the mean of means is off by less than 1e-12.
     """
     per_customer = (
         valid_orders(fact)
@@ -238,8 +239,8 @@ def mv_customer_recurrence(fact: DataFrame) -> DataFrame:
         .agg(
             F.count("order_id").alias("order_count"),
             F.sum("order_total_value").alias("total_spent"),
-            round_half_up(F.sum("order_total_value"), F.count("order_total_value"), 6).alias("mean_value"),
-            round_half_up(F.sum("review_score"), F.count("review_score"), 6).alias("mean_review"),
+            round_half_up(F.sum("order_total_value"), F.count("order_total_value"), 12).alias("mean_value"),
+            round_half_up(F.sum("review_score"), F.count("review_score"), 12).alias("mean_review"),
         )
     )
     return (

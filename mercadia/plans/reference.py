@@ -283,8 +283,8 @@ FROM fact WHERE payment_type IS NOT NULL GROUP BY payment_type ORDER BY count DE
 MV_CUSTOMER_RECURRENCE_SQL = _A + f"""
 , per_customer AS (
   SELECT customer_id, count(DISTINCT order_id) AS order_count, sum(order_total_value) AS total_spent,
-         round(CAST(sum(order_total_value) AS DECIMAL(38,6)) / count(order_total_value), 6) AS mean_value,
-         round(CAST(sum(review_score) AS DECIMAL(38,6)) / count(review_score), 6) AS mean_review
+         CAST(sum(order_total_value) AS DOUBLE) / count(order_total_value) AS mean_value,
+         CAST(sum(review_score) AS DOUBLE) / count(review_score) AS mean_review
   FROM valid GROUP BY customer_id
 )
 SELECT CASE WHEN order_count = 1 THEN '1 orden' WHEN order_count = 2 THEN '2 ordenes'
