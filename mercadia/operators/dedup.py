@@ -19,10 +19,12 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFra
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys and c != order_col]
-    packed = F.struct(F.col(order_col).alias("__o"), *[F.col(c) for c in rest])
+    # Expressions are passed as SQL text: one call per expression, however
+    # many columns the table has.
+    packed = ", ".join([f"`{order_col}` AS __o", *[f"`{c}`" for c in rest]])
+    unpacked = {order_col: "__first.__o", **{c: f"__first.`{c}`" for c in rest}}
     return (
         df.groupBy(*keys)
-        .agg(F.min(packed).alias("__first"))
-        .select(*keys, F.col("__first.__o").alias(order_col), *[F.col(f"__first.{c}").alias(c) for c in rest])
-        .select(*df.columns)
+        .agg(F.expr(f"min(struct({packed}))").alias("__first"))
+        .selectExpr(*[f"`{c}`" if c in keys else f"{unpacked[c]} AS `{c}`" for c in df.columns])
     )

@@ -50,7 +50,8 @@ def with_dense_key(
     natural_key = list(natural_key)
     b = buckets or default_buckets(df)
     ties = [c for c in df.columns if c not in natural_key]
-    bucketed = df.withColumn("__b", F.pmod(F.xxhash64(*natural_key), F.lit(b)))
+    hashed = ", ".join(f"`{c}`" for c in natural_key)
+    bucketed = df.withColumn("__b", F.expr(f"pmod(xxhash64({hashed}), {b})"))
     if checkpoint:
         shared_dir(df.sparkSession)
         bucketed = bucketed.checkpoint(eager=True)
@@ -62,10 +63,9 @@ def with_dense_key(
             F.lit(0),
         ).alias("__off"),
     )
-    order = [F.col(c).asc_nulls_first() for c in natural_key + ties]
-    numbered = bucketed.withColumn("__r", F.row_number().over(Window.partitionBy("__b").orderBy(*order)))
-    out = numbered.join(F.broadcast(offsets), "__b").withColumn(
-        key_name, (F.col("__off") + F.col("__r")).cast("long")
-    )
-    cols = [key_name, *df.columns] if first else [*df.columns, key_name]
-    return out.select(*cols)
+    order = ", ".join(f"`{c}` ASC NULLS FIRST" for c in natural_key + ties)
+    numbered = bucketed.withColumn("__r", F.expr(f"row_number() OVER (PARTITION BY __b ORDER BY {order})"))
+    out = numbered.join(F.broadcast(offsets), "__b")
+    key = f"CAST(__off + __r AS BIGINT) AS `{key_name}`"
+    cols = [f"`{c}`" for c in df.columns]
+    return out.selectExpr(*([key, *cols] if first else [*cols, key]))
