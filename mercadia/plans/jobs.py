@@ -518,3 +518,30 @@ def verify_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
         .unionByName(verdict)
     )
 
+
+
+# Reports and tables that can be registered as views: lazily built, nothing stored.
+VIEWABLE = [
+    "clean_customers", "clean_products", "clean_sellers", "clean_orders", "clean_order_items",
+    "clean_order_payments", "clean_order_reviews",
+    "dim_customers", "dim_products", "dim_sellers", "dim_date", "fct_orders",
+    "dim_customers_versioned", "dim_products_versioned", "dim_sellers_versioned", "dim_geolocation",
+    "fct_order_items", "fct_sales_monthly", "fct_customer_summary",
+    "v_orders_complete", "v_order_items_detail",
+    "mv_sales_by_month", "mv_sales_by_region", "mv_top_products", "mv_seller_performance", "mv_delivery_analysis",
+    "mv_payment_analysis", "mv_product_categories", "mv_customer_recurrence", "mv_executive_dashboard",
+    "v_sales_by_state", "v_top_products_by_category", "v_sales_trend", "v_seller_performance",
+]
+
+
+def register_views(spark: SparkSession, raw_dir: str, names: list[str] | None = None) -> list[str]:
+    """Register warehouse tables and reports as temporary views for SQL users.
+
+    Each view is the lazily planned DataFrame of the function of the same
+    name, so ``spark.sql("SELECT ... FROM fct_orders JOIN dim_date ...")``
+    runs on the same plans.  Returns the registered names.
+    """
+    chosen = names or VIEWABLE
+    for name in chosen:
+        globals()[name](spark, raw_dir).createOrReplaceTempView(name)
+    return list(chosen)

@@ -77,3 +77,14 @@ def test_check_constraints_fires(spark, raw_dir):
     assert ("order_items", "primary_key", "order_id,order_item_id") in rules
     assert all(v >= 0 for v in rules.values())
     assert rules[("order_headers", "primary_key", "order_id")] > 0
+
+
+def test_register_views_for_sql(spark, raw_dir):
+    names = jobs.register_views(spark, raw_dir, ["fct_orders", "dim_date", "mv_sales_by_month"])
+    assert names == ["fct_orders", "dim_date", "mv_sales_by_month"]
+    via_sql = spark.sql(
+        "SELECT d.year, d.month, count(*) AS n FROM fct_orders f JOIN dim_date d ON f.purchase_date_key = d.date_key "
+        "WHERE lower(f.order_status) NOT IN ('canceled', 'unavailable') GROUP BY d.year, d.month"
+    )
+    mart = {(r.year, r.month): r.total_orders for r in spark.table("mv_sales_by_month").collect()}
+    assert {(r.year, r.month): r.n for r in via_sql.collect()} == mart
