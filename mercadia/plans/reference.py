@@ -674,6 +674,26 @@ def _constraint_sql() -> str:
 
 CHECK_CONSTRAINTS_SQL = _constraint_sql()
 
+
+# The two facts with their surrogate keys replaced by the natural values they stand for.
+FCT_ORDERS_NATURAL_SQL = _A + """
+SELECT f.order_id, f.customer_id,
+       CASE WHEN f.first_product IN (SELECT product_id FROM dim_products) THEN f.first_product END AS product_id,
+       CASE WHEN f.first_seller IN (SELECT seller_id FROM clean_sellers) THEN f.first_seller END AS seller_id,
+       c.full_date AS purchase_date, f.order_status, f.items_count, f.total_items_price, f.total_freight,
+       f.total_payment, f.order_total_value, f.max_installments, f.payment_type, f.review_score,
+       f.delivery_time_days, f.estimated_delivery_time_days, f.is_delayed, f.delay_days
+FROM fact f JOIN calendar c ON c.date_key = f.purchase_date_key"""
+
+FCT_ORDER_ITEMS_NATURAL_SQL = _B + """
+SELECT customer_id, product_id, seller_id, purchase_date_key,
+       CAST(strftime(order_approved_at, '%Y%m%d') AS INTEGER) AS approval_date_key,
+       CAST(strftime(order_delivered_carrier_date, '%Y%m%d') AS INTEGER) AS carrier_date_key,
+       delivery_date_key, order_id, order_item_id, price, freight_value, CAST(payment_value AS DECIMAL(10,2)),
+       total_order_value, delivery_time_days, estimated_delivery_time_days, delivery_delay_days, review_score,
+       is_delayed, is_cancelled
+FROM item_fact"""
+
 _SQL = {
     "clean_customers": CLEAN_CUSTOMERS_SQL,
     "clean_products": CLEAN_PRODUCTS_SQL,
@@ -749,6 +769,11 @@ def reference_sql() -> dict[str, str]:
     return dict(_SQL)
 
 
+def reference_sql_natural_facts() -> dict[str, str]:
+    """Fact name -> SQL of the fact with natural values in place of its keys."""
+    return {"fct_orders": FCT_ORDERS_NATURAL_SQL, "fct_order_items": FCT_ORDER_ITEMS_NATURAL_SQL}
+
+
 def reference_sql_without_keys() -> dict[str, tuple[str, list[str]]]:
     """Query name -> (SQL of its rows without surrogate keys, key columns).
 

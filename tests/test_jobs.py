@@ -88,3 +88,49 @@ def test_register_views_for_sql(spark, raw_dir):
     )
     mart = {(r.year, r.month): r.total_orders for r in spark.table("mv_sales_by_month").collect()}
     assert {(r.year, r.month): r.n for r in via_sql.collect()} == mart
+
+
+def test_clean_all_and_snapshot(spark, raw_dir):
+    stored = {r.table_name: r.rows for r in jobs.clean_all(spark, raw_dir).collect()}
+    assert stored == {
+        "customers": jobs.clean_customers(spark, raw_dir).count(),
+        "products": jobs.clean_products(spark, raw_dir).count(),
+        "sellers": jobs.clean_sellers(spark, raw_dir).count(),
+        "orders": jobs.clean_orders(spark, raw_dir).count(),
+        "order_items": jobs.clean_order_items(spark, raw_dir).count(),
+        "order_payments": jobs.clean_order_payments(spark, raw_dir).count(),
+        "order_reviews": jobs.clean_order_reviews(spark, raw_dir).count(),
+    }
+    loaded = {r.table_name: r.rows_loaded for r in jobs.ingest_sources(spark, raw_dir).collect()}
+    lake = jobs.stage_snapshot(spark, raw_dir).collect()
+    assert {r.table_name: r.rows for r in lake} == loaded
+    assert all(r.size_mb > 0 for r in lake)
+    again = jobs.stage_snapshot(spark, raw_dir).collect()
+    assert {r.table_name: r.rows for r in again} == loaded
+
+
+def test_refresh_marts_stores_each_mart(spark, raw_dir):
+    from mercadia.plans import storage
+
+    report = jobs.refresh_marts(spark, raw_dir).collect()
+    names = [r.mart_name for r in report]
+    assert names == sorted(names) and len(names) == 9
+    root = f"{jobs.job_root(spark, raw_dir)}/marts"
+    stored = storage.stored(spark, root, "mv_sales_by_month")
+    assert stored.exceptAll(jobs.mv_sales_by_month(spark, raw_dir)).count() == 0
+    assert {r.mart_name: r.rows for r in report}["mv_sales_by_month"] == stored.count()
+
+
+def test_quality_outputs(spark, raw_dir):
+    fact = jobs.fct_order_items(spark, raw_dir)
+    qualifying = fact.where(F.col("delivery_date_key").isNull())
+    sample = jobs.undelivered_orders(spark, raw_dir)
+    assert sample.count() == min(100, qualifying.count())
+    assert sample.exceptAll(qualifying.select("order_id", "purchase_date_key", "delivery_date_key")).count() == 0
+    assert jobs.orphan_customer_count(spark, raw_dir).first().huerfanos == 0
+    profile = {r.table_name: r for r in jobs.table_profile(spark, raw_dir).collect()}
+    assert profile["order_items"].rows == spark.read.parquet(f"{raw_dir}/order_items.parquet").count()
+    assert profile["TOTAL"].rows == sum(r.rows for n, r in profile.items() if n != "TOTAL")
+    assert profile["TOTAL"].num_columns is None and profile["customers"].num_columns == 5
+    verdict = [r for r in jobs.verify_warehouse(spark, raw_dir).collect() if r.section == "verdict"]
+    assert [r.value for r in verdict] == ["PASS"]
