@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mercadia.plans import cleaning
 from mercadia.plans.star_orders import OrderStar, build_order_star
-from mercadia.sources.raw import read_raw
+from mercadia.sources.raw import read_raw, read_raw_csv
 
 # Snapshot time stamped on versioned dimensions and batch rows when a caller
 # gives none: the first day after the last purchase month in the history.
@@ -43,6 +43,26 @@ class Warehouse:
         self.as_of = as_of
         self._reader = reader
 
+    @classmethod
+    def from_csv(
+        cls,
+        spark: SparkSession,
+        csv_dir: str,
+        file_names: dict[str, str] | None = None,
+        as_of: dt.datetime = DEFAULT_AS_OF,
+    ) -> "Warehouse":
+        """A warehouse over headed CSV files (``<table>.csv`` unless renamed).
+
+        ``file_names`` maps a table name (customers, order_headers, ...) to
+        the file that holds it in ``csv_dir``.
+        """
+        names = file_names or {}
+
+        def read(name: str, with_position: bool) -> DataFrame:
+            return read_raw_csv(spark, csv_dir, name, with_position, names.get(name))
+
+        return cls(spark, csv_dir, as_of, reader=read)
+
     def raw(self, name: str, with_position: bool = True) -> DataFrame:
         """Source table ``name`` with its declared schema (and table order)."""
         if self._reader is not None:

@@ -47,3 +47,33 @@ def read_raw(spark: SparkSession, root: str, name: str, with_position: bool = Fa
 def drop_position(df: DataFrame) -> DataFrame:
     """The frame without its ordering column."""
     return df.drop(POS)
+
+
+# Raw tables whose text fields may hold line breaks inside quotes; reading
+# them as CSV needs the (unsplittable) multi-line mode.
+MULTILINE_TABLES = {"order_reviews"}
+
+
+def read_raw_csv(
+    spark: SparkSession,
+    root: str,
+    name: str,
+    with_position: bool = False,
+    file_name: str | None = None,
+) -> DataFrame:
+    """Read raw table ``name`` from a headed CSV file under ``root``.
+
+    ``file_name`` defaults to ``<name>.csv``.  Columns are typed by the
+    declared schema (zip codes stay text with their leading zeros; an empty
+    field is null).  With ``with_position`` the frame carries ``_pos`` in
+    table order: file name, split start, then row order within the split.
+    """
+    from mercadia.sources.files import csv_position, read_csv
+
+    schema = RAW_SCHEMAS[name]
+    df = read_csv(spark, f"{root.rstrip('/')}/{file_name or name + '.csv'}", schema,
+                  multiline=name in MULTILINE_TABLES)
+    cols = [F.col(f.name) for f in schema.fields]
+    if with_position:
+        cols.append(csv_position().alias(POS))
+    return df.select(*cols)
