@@ -54,14 +54,24 @@ def _ensure_database(spark: SparkSession, root: str) -> str:
     return db
 
 
+# Stored tables written sorted (within each task, no shuffle) by a column
+# that readers filter on, so Parquet min/max statistics can skip row groups.
+SORT_COLUMNS = {"fct_orders": "purchase_date_key", "fct_order_items": "purchase_date_key"}
+
+
 def publish(df: DataFrame, root: str, name: str) -> DataFrame:
     """Write ``df`` as a new snapshot of table ``name`` and point the name at it.
 
-    Returns the stored table as a frame read back from storage.
+    Tables named in :data:`SORT_COLUMNS` are sorted within each write task
+    by that column first.  Returns the stored table as a frame read back
+    from storage.
     """
     spark = df.sparkSession
     db = _ensure_database(spark, root)
     path = f"{root}/{name}/snapshot={uuid.uuid4().hex}"
+    sort = SORT_COLUMNS.get(name)
+    if sort and sort in df.columns:
+        df = df.sortWithinPartitions(sort)
     df.write.mode("errorifexists").parquet(path)
     table = f"{db}.{name}"
     if spark.catalog.tableExists(table):
