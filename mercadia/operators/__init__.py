@@ -3,7 +3,7 @@
 from mercadia.operators.dedup import first_per_key
 from mercadia.operators.keys import with_dense_key
 from mercadia.operators.shares import share_of_total
-from mercadia.operators.relational import orphan_rows, insert_if_absent, top_k
+from mercadia.operators.relational import broadcast_if_small, orphan_rows, insert_if_absent, top_k
 
 __all__ = [
     "first_per_key",
@@ -12,4 +12,5 @@ __all__ = [
     "orphan_rows",
     "insert_if_absent",
     "top_k",
+    "broadcast_if_small",
 ]

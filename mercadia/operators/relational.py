@@ -31,3 +31,17 @@ def insert_if_absent(existing: DataFrame, new: DataFrame, keys: Sequence[str]) -
 def top_k(df: DataFrame, k: int, *order: Column) -> DataFrame:
     """The first ``k`` rows by ``order`` (planned as a distributed top-k)."""
     return df.orderBy(*order).limit(k)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The check counts at most ``max_rows + 1`` rows, so it is cheap even when
+    the answer is no; a larger side is returned unmarked and the join falls
+    back to the planner's measured choice (a shuffle join).  Use it for
+    lookups whose size the data decides, such as a calendar spanning the
+    first to the last purchase day: joining a large fact to a few hundred
+    days by a shuffle would put each day's rows in one task.
+    """
+    rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df

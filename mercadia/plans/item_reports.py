@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercadia.functions.rounding import exact_mean, mean_r2, pct_r2, ratio_r2
+from mercadia.operators.relational import broadcast_if_small
 from mercadia.operators.shares import share_of_total
+from mercadia.plans.star_orders import CALENDAR_BROADCAST_MAX_DAYS
 from mercadia.plans.marts import segment_order
 from mercadia.plans.star_items import ItemStar, current
 
@@ -47,7 +49,9 @@ def _with_sellers(s: ItemStar, cols: list[str]) -> DataFrame:
 
 
 def _with_calendar(fact: DataFrame, s: ItemStar, cols: list[str]) -> DataFrame:
-    days = F.broadcast(s.dim_date.select(F.col("date_key").alias("purchase_date_key"), *cols))
+    days = broadcast_if_small(
+        s.dim_date.select(F.col("date_key").alias("purchase_date_key"), *cols), CALENDAR_BROADCAST_MAX_DAYS
+    )
     return fact.join(days, "purchase_date_key")
 
 

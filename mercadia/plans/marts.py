@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from mercadia.functions.formatting import fixed_text, money_text
 from mercadia.functions.rounding import exact_mean, pct_r2, round_half_up
+from mercadia.operators.relational import broadcast_if_small
 from mercadia.operators.shares import share_of_total
+from mercadia.plans.star_orders import CALENDAR_BROADCAST_MAX_DAYS
 
 MONEY_SUM = "decimal(20,2)"
 # Statuses that keep an order out of the sales marts.
@@ -43,7 +45,10 @@ def _delayed_pct() -> Column:
 
 def mv_sales_by_month(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """Valid orders per purchase month: counts, revenue, review and lateness."""
-    days = F.broadcast(calendar.select(F.col("date_key").alias("purchase_date_key"), "year", "month", "month_name"))
+    days = broadcast_if_small(
+        calendar.select(F.col("date_key").alias("purchase_date_key"), "year", "month", "month_name"),
+        CALENDAR_BROADCAST_MAX_DAYS,
+    )
     return (
         valid_orders(fact)
         .join(days, "purchase_date_key")
@@ -131,7 +136,10 @@ def mv_seller_performance(fact: DataFrame, sellers: DataFrame) -> DataFrame:
 
 def mv_delivery_analysis(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """Delivered orders (status exactly 'delivered') per purchase quarter."""
-    days = F.broadcast(calendar.select(F.col("date_key").alias("purchase_date_key"), "year", "quarter", "quarter_name"))
+    days = broadcast_if_small(
+        calendar.select(F.col("date_key").alias("purchase_date_key"), "year", "quarter", "quarter_name"),
+        CALENDAR_BROADCAST_MAX_DAYS,
+    )
     return (
         fact.where(F.col("order_status") == "delivered")
         .join(days, "purchase_date_key")

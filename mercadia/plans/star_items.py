@@ -20,8 +20,13 @@ from mercadia.functions.rounding import round_half_up
 from mercadia.functions.text import normalize_city, upper_state
 from mercadia.functions.time import ts_literal, yyyymmdd
 from mercadia.operators.keys import with_dense_key
-from mercadia.operators.relational import insert_if_absent
-from mercadia.plans.star_orders import delivery_metrics, order_payment_rollup, review_sums
+from mercadia.operators.relational import broadcast_if_small, insert_if_absent
+from mercadia.plans.star_orders import (
+    CALENDAR_BROADCAST_MAX_DAYS,
+    delivery_metrics,
+    order_payment_rollup,
+    review_sums,
+)
 from mercadia.sources.raw import POS
 
 # Default span of the item-grain calendar.
@@ -58,8 +63,7 @@ def calendar_range(
     Keys are ``yyyyMMdd`` integers, weeks are ISO weeks, weekdays count from
     Sunday = 0.  With ``existing`` the days it already holds are kept and
     only missing keys are added.  An empty range (start after end) adds
-    nothing.  The row count is bounded by the span, so the calendar is
-    always safe to broadcast.
+    nothing.  The row count is the number of days in the span.
     """
     days = (
         spark.range(1)
@@ -238,7 +242,10 @@ def fct_order_items_wide(
             "score_count",
         )
     )
-    days = F.broadcast(calendar.select(F.col("date_key").alias("purchase_date_key"), F.col("full_date").alias("__day")))
+    days = broadcast_if_small(
+        calendar.select(F.col("date_key").alias("purchase_date_key"), F.col("full_date").alias("__day")),
+        CALENDAR_BROADCAST_MAX_DAYS,
+    )
     joined = (
         items.join(orders, "order_id", "inner")
         .join(cust, "customer_id", "inner")

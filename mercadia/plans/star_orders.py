@@ -16,8 +16,11 @@ from mercadia.functions.region import state_to_region
 from mercadia.functions.rounding import round_half_up
 from mercadia.functions.time import elapsed_days
 from mercadia.operators.keys import with_dense_key
+from mercadia.operators.relational import broadcast_if_small
 from mercadia.sources.raw import POS
 
+# Largest calendar broadcast to the fact: about 270 years of days.
+CALENDAR_BROADCAST_MAX_DAYS = 100_000
 # Category label of products without an English translation.
 NO_TRANSLATION = "without_category"
 
@@ -231,8 +234,9 @@ def fct_orders(
     Missing rollups become 0 items, 0.00 money, 1 installment, review 0.00
     (so it lowers means) and a null payment type.  Orders whose customer or
     purchase day has no dimension row are dropped.  Product and seller keys
-    are those of the first item, null when unmatched.  The calendar is
-    bounded by the purchase span and broadcast.
+    are those of the first item, null when unmatched.  The calendar's size
+    follows the purchase span, which the data decides, so it is broadcast
+    only after a bounded count shows it is small.
     """
     zero = F.lit(0).cast("decimal(10,2)")
     base = (
@@ -255,7 +259,10 @@ def fct_orders(
         )
         .withColumn("__day", F.to_date("order_purchase_timestamp"))
     )
-    days = F.broadcast(calendar.select(F.col("full_date").alias("__day"), F.col("date_key").alias("purchase_date_key")))
+    days = broadcast_if_small(
+        calendar.select(F.col("full_date").alias("__day"), F.col("date_key").alias("purchase_date_key")),
+        CALENDAR_BROADCAST_MAX_DAYS,
+    )
     fact = (
         base.join(customers.select("customer_id", "customer_key"), "customer_id", "inner")
         .join(days, "__day", "inner")

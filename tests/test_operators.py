@@ -48,3 +48,15 @@ def test_insert_if_absent(spark):
     old = spark.createDataFrame([(1, "x")], "k int, v string")
     new = spark.createDataFrame([(1, "y"), (2, "z")], "k int, v string")
     assert sorted(tuple(r) for r in insert_if_absent(old, new, ["k"]).collect()) == [(1, "x"), (2, "z")]
+
+
+def test_broadcast_if_small_checks_size(spark):
+    from mercadia.operators import broadcast_if_small
+
+    big = spark.range(0, 50).withColumnRenamed("id", "k")
+    small = spark.range(0, 5).withColumnRenamed("id", "k")
+    joined_small = big.join(broadcast_if_small(small, 10), "k")
+    joined_big = small.join(broadcast_if_small(big, 10), "k")
+    assert "broadcast" in joined_small._jdf.queryExecution().logical().toString().lower()
+    assert "broadcast" not in joined_big._jdf.queryExecution().logical().toString().lower()
+    assert joined_small.count() == 5 and joined_big.count() == 5
