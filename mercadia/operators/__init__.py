@@ -3,7 +3,7 @@
 from mercadia.operators.dedup import first_per_key
 from mercadia.operators.keys import with_dense_key
 from mercadia.operators.shares import share_of_total
-from mercadia.operators.relational import broadcast_if_small, orphan_rows, insert_if_absent, top_k
+from mercadia.operators.relational import broadcast_if_small, insert_if_absent, orphan_rows, top_k, update_rows
 
 __all__ = [
     "first_per_key",
@@ -13,4 +13,5 @@ __all__ = [
     "insert_if_absent",
     "top_k",
     "broadcast_if_small",
+    "update_rows",
 ]

@@ -45,3 +45,29 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """
     rows = df.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
+
+
+def update_rows(
+    df: DataFrame,
+    condition: Column,
+    changes: dict[str, Column],
+    touched: str | None = None,
+    touched_value: Column | None = None,
+) -> DataFrame:
+    """A new snapshot of ``df`` with ``changes`` applied where ``condition`` holds.
+
+    Parquet tables have no in-place update, so the result is the whole table
+    with changed values; write it as a new snapshot.  Rows where the
+    condition is false or null stay as they are.  With ``touched`` (e.g.
+    ``updated_at``) that column is set to ``touched_value`` on changed rows.
+    """
+    hit = F.coalesce(condition, F.lit(False))
+    assignments = dict(changes)
+    if touched is not None:
+        assignments[touched] = touched_value
+    return df.withColumn("__hit", hit).select(
+        *[
+            F.when(F.col("__hit"), assignments[c]).otherwise(F.col(c)).alias(c) if c in assignments else F.col(c)
+            for c in df.columns
+        ]
+    )

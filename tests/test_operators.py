@@ -60,3 +60,11 @@ def test_broadcast_if_small_checks_size(spark):
     assert "broadcast" in joined_small._jdf.queryExecution().logical().toString().lower()
     assert "broadcast" not in joined_big._jdf.queryExecution().logical().toString().lower()
     assert joined_small.count() == 5 and joined_big.count() == 5
+
+
+def test_update_rows(spark):
+    from mercadia.operators import update_rows
+
+    df = spark.createDataFrame([(1, "a", None), (2, "b", None), (None, "c", None)], "k int, v string, u string")
+    out = update_rows(df, F.col("k") == 2, {"v": F.lit("B")}, "u", F.lit("now")).orderBy("v").collect()
+    assert [tuple(r) for r in out] == [(2, "B", "now"), (1, "a", None), (None, "c", None)]
