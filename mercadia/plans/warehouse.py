@@ -126,7 +126,10 @@ def ingest_sources(spark: SparkSession, raw_dir: str, root: str, as_of: dt.datet
         for i, (rule, col, _) in enumerate(rules):
             if seen[f"v{i}"]:
                 log.warning("%s %s %s: %d violations", name, rule, col, seen[f"v{i}"])
-        report.append((name, seen["n"], load_obs.get["n"]))
+        # Metrics observed before a shuffle may count a re-run stage twice;
+        # deduplicated tables are therefore counted from file metadata.
+        rows_read = raws[name].count() if name in _ORDERED_SOURCES else seen["n"]
+        report.append((name, rows_read, load_obs.get["n"]))
     return _manifest(spark, report, INGEST_SCHEMA)
 
 
