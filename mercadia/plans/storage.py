@@ -31,8 +31,13 @@ def shared_dir(spark: SparkSession) -> str:
     setting is filled in with it); a cluster session without it is an error,
     because a machine-local folder is not visible to all executors.
     """
-    conf = spark.sparkContext.getConf()
-    current = spark.sparkContext.getCheckpointDir() or conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    conf = sc.getConf()
+    current = sc.getCheckpointDir()
+    if not current and conf.get("spark.checkpoint.dir", None):
+        # Named in the configuration but not yet registered with the context.
+        sc.setCheckpointDir(conf.get("spark.checkpoint.dir"))
+        current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     master = conf.get("spark.master", "")
