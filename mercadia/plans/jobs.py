@@ -284,7 +284,7 @@ def _mart(name: str):
         return marts.MARTS[name](_w(spark, raw_dir).order_star)
 
     run.__name__ = name
-    run.__doc__ = f"The {name} mart over the order-grain star."
+    run.__doc__ = getattr(marts, name).__doc__
     return run
 
 
