@@ -448,6 +448,11 @@ def created_today(spark: SparkSession, raw_dir: str, as_of: dt.date | None = Non
     )
 
 
+def warehouse_table_sizes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stored size of each item-grain warehouse table, largest first."""
+    return warehouse.warehouse_table_sizes(spark, _w(spark, raw_dir), job_root(spark, raw_dir), DEFAULT_AS_OF)
+
+
 def table_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Rows, columns and stored bytes per raw table, plus a total."""
     raws = {name: spark.read.parquet(f"{raw_dir.rstrip('/')}/{name}.parquet") for name in SOURCE_TABLES}

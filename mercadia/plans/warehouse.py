@@ -360,6 +360,41 @@ def load_warehouse(spark: SparkSession, wh: Warehouse, root: str) -> DataFrame:
     return _manifest(spark, report, LOAD_SCHEMA)
 
 
+# ------------------------------------------------------------- table sizes
+SIZE_SCHEMA = StructType([StructField("table_name", StringType()), StructField("size_bytes", LongType())])
+
+
+def pretty_size(size_bytes) -> F.Column:
+    """Bytes as text in the largest unit that keeps at least ten of it.
+
+    Below 10 kB the size is shown in bytes, then in kB, MB, GB and TB
+    (1024-based), rounded half up to a whole number: ``8192 bytes``,
+    ``16 kB``, ``1234 MB``.
+    """
+    units = ["kB", "MB", "GB", "TB"]
+    expr = F.concat(size_bytes.cast("string"), F.lit(" bytes"))
+    for i, unit in enumerate(units, start=1):
+        threshold = 10 * 1024**i - 1024 ** (i - 1) // 2
+        value = F.floor(size_bytes / F.lit(1024**i) + F.lit(0.5)).cast("long")
+        expr = F.when(size_bytes >= F.lit(threshold), F.concat(value.cast("string"), F.lit(f" {unit}"))).otherwise(expr)
+    return expr
+
+
+def warehouse_table_sizes(spark: SparkSession, wh: Warehouse, root: str, as_of: dt.datetime) -> DataFrame:
+    """Stored size of each item-grain warehouse table, largest first.
+
+    Sizes come from the file system's metadata of each table's current
+    snapshot folder (no data is read).
+    """
+    stored_item_tables(spark, wh, root, as_of)
+    out = f"{root}/{STAR_ITEMS}"
+    rows = [(n, _folder_bytes(spark, storage.table_location(spark, out, n))) for n in STAR_ITEM_TABLES]
+    sizes = _manifest(spark, rows, SIZE_SCHEMA)
+    return sizes.select("table_name", "size_bytes", pretty_size(F.col("size_bytes")).alias("size")).orderBy(
+        F.col("size_bytes").desc(), "table_name"
+    )
+
+
 # ----------------------------------------------------------------- marts
 MART_SCHEMA = StructType([StructField("mart_name", StringType()), StructField("rows", LongType())])
 

@@ -134,3 +134,18 @@ def test_quality_outputs(spark, raw_dir):
     assert profile["TOTAL"].num_columns is None and profile["customers"].num_columns == 5
     verdict = [r for r in jobs.verify_warehouse(spark, raw_dir).collect() if r.section == "verdict"]
     assert [r.value for r in verdict] == ["PASS"]
+
+
+def test_warehouse_table_sizes(spark, raw_dir):
+    rows = jobs.warehouse_table_sizes(spark, raw_dir).collect()
+    assert len(rows) == 8 and all(r.size_bytes > 0 for r in rows)
+    assert [r.size_bytes for r in rows] == sorted((r.size_bytes for r in rows), reverse=True)
+
+
+def test_pretty_size(spark):
+    from mercadia.plans.warehouse import pretty_size
+
+    df = spark.createDataFrame([(8192,), (10239,), (10240,), (16384,), (10 * 1024**2,), (1294 * 1024**2,)],
+                               "b long")
+    got = [r.s for r in df.select(pretty_size(F.col("b")).alias("s")).collect()]
+    assert got == ["8192 bytes", "10239 bytes", "10 kB", "16 kB", "10 MB", "1294 MB"]
