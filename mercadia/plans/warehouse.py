@@ -32,7 +32,7 @@ from mercadia.plans.star_items import (
     fct_sales_monthly,
 )
 from mercadia.plans.star_orders import dim_customers, dim_date, dim_products, dim_sellers, fct_orders
-from mercadia.sources.raw import POS, parquet_position, read_raw
+from mercadia.sources.raw import POS, read_raw, with_table_order
 from mercadia.sources.schemas import SOURCE_TABLES
 
 log = logging.getLogger(__name__)
@@ -75,7 +75,7 @@ def stored_reader(spark: SparkSession, root: str):
 
     def read(name: str, with_position: bool) -> DataFrame:
         df = storage.stored(spark, root, name)
-        return df.withColumn(POS, parquet_position()) if with_position else df
+        return with_table_order(df) if with_position else df
 
     return read
 
