@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from mercadia.plans import jobs
+from mercadia.plans import jobs, marts
 
 
 @pytest.fixture(scope="module")
@@ -149,3 +149,25 @@ def test_pretty_size(spark):
                                "b long")
     got = [r.s for r in df.select(pretty_size(F.col("b")).alias("s")).collect()]
     assert got == ["8192 bytes", "10239 bytes", "10 kB", "16 kB", "10 MB", "1294 MB"]
+
+
+def test_results_survive_repartitioning(spark, raw_dir):
+    from mercadia.plans import item_reports
+    from mercadia.plans.context import Warehouse
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for partitions in ["3", "11"]:
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            wh = Warehouse(spark, raw_dir)
+            star = wh.order_star
+            results.append((
+                sorted(map(tuple, marts.mv_sales_by_month(star.fct_orders, star.dim_date).collect())),
+                sorted(map(tuple, item_reports.business_kpis(wh.item_star).collect())),
+                star.fct_orders.count(),
+                sorted(r.order_key for r in star.fct_orders.select("order_key").collect()),
+            ))
+        assert results[0] == results[1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
