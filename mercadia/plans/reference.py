@@ -694,6 +694,45 @@ SELECT customer_id, product_id, seller_id, purchase_date_key,
        is_delayed, is_cancelled
 FROM item_fact"""
 
+
+COHORT_BY_FIRST_PURCHASE_SQL = _B + f"""
+, per_person AS (
+  SELECT c.customer_unique_id, min(f.day) AS first_day, sum(f.total_order_value) AS spent
+  FROM item_fact f JOIN dim_customers_b c ON c.customer_id = f.customer_id GROUP BY 1
+)
+SELECT CAST(year(first_day) AS INTEGER) AS cohort_year, CAST(month(first_day) AS INTEGER) AS cohort_month,
+       count(*) AS cohort_size, CAST(sum(spent) {_MONEY} AS total_revenue,
+       {_r2_ratio('sum(spent)', 'count(*)')} AS revenue_per_customer
+FROM per_person GROUP BY 1, 2 ORDER BY 1, 2"""
+
+INGEST_GEOLOCATION_SQL = """
+SELECT *, TIMESTAMP '2018-11-01 00:00:00' AS created_at FROM geolocation"""
+INGEST_PRODUCTS_SQL = "SELECT * FROM products"
+INGEST_SELLERS_SQL = "SELECT * FROM sellers"
+INGEST_ORDER_PAYMENTS_SQL = "SELECT * FROM order_payments"
+INGEST_CATEGORY_TRANSLATION_SQL = "SELECT * FROM category_translation"
+
+DIM_SELLERS_ROWS_SQL = _with(_CLEAN) + f"""
+SELECT seller_id, seller_zip_code_prefix, seller_city, seller_state,
+       {_REGION.format(s='seller_state')} AS seller_region
+FROM clean_sellers"""
+
+_HISTORY = """, TIMESTAMP '2018-11-01 00:00:00' AS valid_from, TIMESTAMP '9999-12-31 00:00:00' AS valid_to,
+       true AS is_current"""
+
+DIM_CUSTOMERS_VERSIONED_ROWS_SQL = DIM_CUSTOMERS_ROWS_SQL.replace(
+    "AS customer_region\nFROM clean_customers_f", "AS customer_region" + _HISTORY + "\nFROM clean_customers_f"
+)
+DIM_SELLERS_VERSIONED_ROWS_SQL = DIM_SELLERS_ROWS_SQL.replace(
+    "AS seller_region\nFROM clean_sellers", "AS seller_region" + _HISTORY + "\nFROM clean_sellers"
+)
+DIM_PRODUCTS_VERSIONED_ROWS_SQL = _A + """
+SELECT product_id, product_category_name, product_name_lenght, product_description_lenght, product_photos_qty,
+       product_category_name_english, product_weight_g, product_length_cm, product_height_cm, product_width_cm,
+       CAST(product_volume_cm3 AS INTEGER) AS product_volume_cm3, product_size AS product_weight_category""" + \
+    _HISTORY + """
+FROM dim_products"""
+
 _SQL = {
     "clean_customers": CLEAN_CUSTOMERS_SQL,
     "clean_products": CLEAN_PRODUCTS_SQL,
@@ -752,12 +791,22 @@ _SQL = {
     "v_order_items_detail": V_ORDER_ITEMS_DETAIL_SQL,
     "load_history": LOAD_HISTORY_SQL,
     "check_constraints": CHECK_CONSTRAINTS_SQL,
+    "cohort_by_first_purchase": COHORT_BY_FIRST_PURCHASE_SQL,
+    "ingest_geolocation": INGEST_GEOLOCATION_SQL,
+    "ingest_products": INGEST_PRODUCTS_SQL,
+    "ingest_sellers": INGEST_SELLERS_SQL,
+    "ingest_order_payments": INGEST_ORDER_PAYMENTS_SQL,
+    "ingest_category_translation": INGEST_CATEGORY_TRANSLATION_SQL,
 }
 
 # Query name -> (SQL of its rows without surrogate keys, key columns to leave out).
 _KEYLESS = {
     "dim_customers": (DIM_CUSTOMERS_ROWS_SQL, ["customer_key"]),
     "dim_products": (DIM_PRODUCTS_ROWS_SQL, ["product_key"]),
+    "dim_sellers": (DIM_SELLERS_ROWS_SQL, ["seller_key"]),
+    "dim_customers_versioned": (DIM_CUSTOMERS_VERSIONED_ROWS_SQL, ["customer_key"]),
+    "dim_products_versioned": (DIM_PRODUCTS_VERSIONED_ROWS_SQL, ["product_key"]),
+    "dim_sellers_versioned": (DIM_SELLERS_VERSIONED_ROWS_SQL, ["seller_key"]),
     "dim_geolocation": (DIM_GEOLOCATION_ROWS_SQL, ["geolocation_key"]),
     "fct_sales_monthly": (FCT_SALES_MONTHLY_ROWS_SQL, ["sales_monthly_key", "product_key"]),
     "fct_customer_summary": (FCT_CUSTOMER_SUMMARY_ROWS_SQL, ["customer_summary_key", "customer_key"]),
