@@ -34,7 +34,9 @@ def round_half_up(num: Column, den: Column, digits: int = 2) -> Column:
     scaled = F.abs(n) * F.lit(2 * 10**digits)
     q = _idiv((scaled + d).cast(_INT), (d * F.lit(2)).cast(_INT))
     signed = F.when(n < 0, -q).otherwise(q)
-    value = (signed.cast(_INT) / F.lit(10**digits)).cast(f"decimal(38,{digits})")
+    # Dividing a decimal(38,0) would keep only six places (Spark's precision
+    # rule); a decimal(38, digits) dividend keeps ``digits`` places exactly.
+    value = (signed.cast(f"decimal(38,{digits})") / F.lit(10**digits)).cast(f"decimal(38,{digits})")
     return F.when((d > 0) & n.isNotNull(), value)
 
 

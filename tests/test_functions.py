@@ -117,3 +117,10 @@ def test_yyyymmdd(spark):
         yyyymmdd(F.col("t").cast("timestamp_ntz")).alias("k")
     )
     assert [r.k for r in df.collect()] == [20180102, None]
+
+
+def test_round_half_up_keeps_many_places(spark):
+    df = spark.createDataFrame([(196, 13), (-1, 3)], "n long, d long").select(
+        round_half_up(F.col("n"), F.col("d"), 12).alias("v")
+    )
+    assert [str(r.v) for r in df.collect()] == ["15.076923076923", "-0.333333333333"]
