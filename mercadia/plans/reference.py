@@ -733,6 +733,36 @@ SELECT product_id, product_category_name, product_name_lenght, product_descripti
     _HISTORY + """
 FROM dim_products"""
 
+
+MV_EXECUTIVE_DASHBOARD_SQL = _A + """
+, cents AS (
+  SELECT count(DISTINCT order_id) AS orders, sum(order_total_value) AS revenue,
+         CAST(round(sum(order_total_value) * 100) AS HUGEINT) AS revenue_cents, count(order_total_value) AS n,
+         count(DISTINCT customer_id) AS customers,
+         CAST(round(sum(review_score) * 100) AS HUGEINT) AS review_cents, count(review_score) AS rn
+  FROM valid
+),
+delivered AS (
+  SELECT count(*) AS dn, count(*) FILTER (WHERE is_delayed) AS late FROM fact WHERE order_status = 'delivered'
+)
+SELECT 'Total Orders' AS metric_name, CAST(orders AS VARCHAR) AS metric_value, 'count' AS metric_type FROM cents
+UNION ALL
+SELECT 'Total Revenue', 'R$ ' || format('{:,.2f}', revenue), 'currency' FROM cents
+UNION ALL
+SELECT 'Average Order Value',
+       'R$ ' || CAST(CAST(CAST((2 * revenue_cents + n) // (2 * n) AS DECIMAL(38,0)) / 100 AS DECIMAL(38,2)) AS VARCHAR),
+       'currency' FROM cents
+UNION ALL
+SELECT 'Unique Customers', CAST(customers AS VARCHAR), 'count' FROM cents
+UNION ALL
+SELECT 'Average Review Score',
+       CAST(CAST(CAST((2 * review_cents + rn) // (2 * rn) AS DECIMAL(38,0)) / 100 AS DECIMAL(38,2)) AS VARCHAR),
+       'rating' FROM cents
+UNION ALL
+SELECT 'On-Time Delivery Rate',
+       CAST(CAST(CAST((2000 * (dn - late) + dn) // (2 * dn) AS DECIMAL(38,0)) / 10 AS DECIMAL(38,1)) AS VARCHAR) || '%',
+       'percentage' FROM delivered"""
+
 _SQL = {
     "clean_customers": CLEAN_CUSTOMERS_SQL,
     "clean_products": CLEAN_PRODUCTS_SQL,
@@ -792,6 +822,7 @@ _SQL = {
     "load_history": LOAD_HISTORY_SQL,
     "check_constraints": CHECK_CONSTRAINTS_SQL,
     "cohort_by_first_purchase": COHORT_BY_FIRST_PURCHASE_SQL,
+    "mv_executive_dashboard": MV_EXECUTIVE_DASHBOARD_SQL,
     "ingest_geolocation": INGEST_GEOLOCATION_SQL,
     "ingest_products": INGEST_PRODUCTS_SQL,
     "ingest_sellers": INGEST_SELLERS_SQL,
