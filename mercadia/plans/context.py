@@ -73,14 +73,18 @@ class Warehouse:
     def clean(self) -> dict[str, DataFrame]:
         """The seven cleaned tables, keyed by cleaned table name.
 
-        They are persisted because both stars read them (cleaned orders feed
-        the calendar, the order fact and the item fact), so each raw table is
-        scanned and deduplicated once.
+        Orders, items, payments and reviews are persisted because both stars
+        read them (cleaned orders feed the calendar, the order fact and the
+        item fact), so each of those raw tables is scanned and deduplicated
+        once.  Customers, products and sellers are each read once, by their
+        dimension, which is itself materialised.
         """
-        return {
-            name: fn(self.raw(src)).persist(StorageLevel.MEMORY_AND_DISK)
-            for name, (src, fn) in cleaning.CLEANERS.items()
-        }
+        shared = {"orders", "order_items", "order_payments", "order_reviews"}
+        frames = {}
+        for name, (src, fn) in cleaning.CLEANERS.items():
+            df = fn(self.raw(src))
+            frames[name] = df.persist(StorageLevel.MEMORY_AND_DISK) if name in shared else df
+        return frames
 
     @cached_property
     def translation(self) -> DataFrame:
