@@ -23,3 +23,16 @@ def test_first_row_follows_file_names_then_rows(spark, tmp_path):
     assert firsts == expected
     positions = [r[0] for r in ordered.select(POS).collect()]
     assert len(set(positions)) == len(positions) == 300
+
+
+def test_jdbc_reader_checks_arguments(spark):
+    import pytest
+
+    from mercadia.sources.jdbc import read_jdbc
+
+    with pytest.raises(ValueError):
+        read_jdbc(spark, "jdbc:none://x", table="t", query="select 1")
+    with pytest.raises(ValueError):
+        read_jdbc(spark, "jdbc:none://x")
+    with pytest.raises(ValueError):
+        read_jdbc(spark, "jdbc:none://x", table="t", split_column="id", num_slices=4)
