@@ -224,11 +224,9 @@ def _large_groups(common: DataFrame, texts: DataFrame) -> DataFrame:
     outside the group's largest component are then compared with every
     block, which makes the result exact.
     """
-    spare = F.col("tag") % 128 - 1
-    bound = common.groupBy("node", "tag").agg(F.count(F.lit(1)).alias("weak")).where(F.col("weak") > spare).select("node", "tag")
-    met = common.join(bound, ["node", "tag"]).select("bucket", "node")
-    first = met.groupBy("bucket").agg(F.min("node").alias("first"))
-    groups = connected_components(met.join(first, "bucket"), "node", "first").withColumnRenamed("component", "grp")
+    weak = F.count(F.lit(1)).over(Window.partitionBy("node", "tag"))
+    bound = common.select("node", "first", (weak > F.col("tag") % 128 - 1).alias("bound")).where("bound")
+    groups = connected_components(bound, "node", "first").withColumnRenamed("component", "grp")
     sizes = groups.groupBy("grp").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     members = (
         groups.join(sizes, "grp").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")).join(texts, "node").checkpoint()
@@ -276,7 +274,7 @@ def link_documents(documents: DataFrame, key: str = "doc_id", text: str = "text"
     bucket = Window.partitionBy("bucket")
     shared = (
         texts.mapInArrow(_pieces, "node long, tag int, bucket long")
-        .withColumn("met", F.count(F.lit(1)).over(bucket))
+        .select("*", F.count(F.lit(1)).over(bucket).alias("met"), F.min("node").over(bucket).alias("first"))
         .where("met > 1")
         .checkpoint()
     )
