@@ -4,10 +4,13 @@ Every function takes the session and a folder holding the tables as Parquet
 and returns the operator's result over whole tables and whole texts.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercadia.llm import decontamination, language_id, mixing, ngram_join
+from mercadia.llm import decontamination, html_extraction, language_id, mixing, ngram_join, warc
+from mercadia.plans.storage import shared_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,3 +40,15 @@ def language_identification(spark: SparkSession, folder: str) -> DataFrame:
 def ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return ngram_join.link_documents(_table(spark, folder, "documents"))
+
+
+def html_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return html_extraction.extract_main_text(_table(spark, folder, "pages"))
+
+
+def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to web archives in the shared folder, and their records read back."""
+    archive = f"{shared_dir(spark)}/archive-{uuid.uuid4().hex}"
+    warc.write_archive(_table(spark, folder, "pages"), archive)
+    return warc.read_archive(spark, archive).drop("payload")
