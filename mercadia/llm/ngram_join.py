@@ -21,7 +21,7 @@ than one pair in 10**12, as rare as an accident of the hashes.
 copies.  A document has a few pieces to spare and ignores its weak ones as
 long as they are no more than that; its similar partners still meet it in
 another piece.  Documents with more weak pieces belong to a large group, and
-are compared there in blocks (see ``_large_groups``).
+are compared there in blocks.
 
 *Verification.*  Candidates are checked on the shingle sets of their whole
 texts.  First each document meets its likeliest partner, then only pairs
@@ -38,6 +38,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mercadia.llm.blocks import link_large_groups
 from mercadia.llm.linking import connected_components
 from mercadia.llm.text_arrays import mix, shingle_sets
 from mercadia.plans.storage import shared_dir
@@ -46,7 +47,6 @@ THRESHOLD = 0.8
 PIECES = 64
 SPARE = 16
 COMMON = 32
-BLOCK = 256
 
 
 def _band_edges(limit: float = 1e12) -> np.ndarray:
@@ -158,15 +158,16 @@ def _verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.mapInArrow(check, "a long, b long")
 
 
-def _block_links(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """Which sets of two blocks are similar, as a matrix.
+def _similar_texts(left: pa.Array, right: pa.Array) -> np.ndarray:
+    """Which texts of two blocks are similar, as a matrix.
 
     Common shingles are counted by products of 0/1 matrices, a stretch of
     distinct shingles at a time.
     """
-    codes = np.unique(np.concatenate(left + right))
+    sets = [list(shingle_sets(side)) for side in (left, right)]
+    codes = np.unique(np.concatenate(sets[0] + sets[1]))
     common = np.zeros((len(left), len(right)), np.float32)
-    places = [[np.searchsorted(codes, s) for s in side] for side in (left, right)]
+    places = [[np.searchsorted(codes, s) for s in side] for side in sets]
     for start in range(0, len(codes), 4096):
         held = []
         for side in places:
@@ -175,86 +176,14 @@ def _block_links(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
                 matrix[row, at[np.searchsorted(at, start) : np.searchsorted(at, start + 4096)] - start] = 1
             held.append(matrix)
         common += held[0] @ held[1].T
-    union = np.add.outer([len(s) for s in left], [len(s) for s in right]) - common
+    union = np.add.outer(*([len(s) for s in side] for side in sets)) - common
     return 100 * common >= round(100 * THRESHOLD) * union
 
 
-def _compare_blocks(rows: DataFrame) -> DataFrame:
-    """Links between the asking and the other documents that share a ``task``."""
-
-    def compare(table: pa.Table) -> pa.Table:
-        nodes = table.column("node").to_numpy()
-        asks = table.column("asks").to_numpy(zero_copy_only=False)
-        sets = list(shingle_sets(table.column("text").combine_chunks()))
-        left, right = np.flatnonzero(asks), np.flatnonzero(~asks)
-        if not len(left) or not len(right):
-            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
-        linked = _block_links([sets[i] for i in left], [sets[i] for i in right])
-        i, j = np.nonzero(_spanning(linked))
-        return pa.table({"a": nodes[left[i]], "b": nodes[right[j]]})
-
-    return rows.groupBy("task").applyInArrow(compare, "a long, b long")
-
-
-def _spanning(linked: np.ndarray) -> np.ndarray:
-    """Links enough to connect everything that ``linked`` connects: a search from each unseen row."""
-    kept = np.zeros_like(linked)
-    row_left, column_left = np.ones(linked.shape[0], bool), np.ones(linked.shape[1], bool)
-    for first in range(linked.shape[0]):
-        waiting = [first] if row_left[first] else []
-        row_left[first] = False
-        while waiting:
-            row = waiting.pop()
-            for column in np.flatnonzero(linked[row] & column_left):
-                column_left[column] = False
-                kept[row, column] = True
-                rows = np.flatnonzero(linked[:, column] & row_left)
-                row_left[rows] = False
-                kept[rows, column] = True
-                waiting.extend(rows.tolist())
-    return kept
-
-
-def _large_groups(common: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links within groups of documents that have more weak pieces than they can spare.
-
-    Documents that share such pieces form a group, cut into blocks of about
-    ``BLOCK``.  First every document is compared with the group's first
-    block.  In a group of near copies that joins nearly all; the documents
-    outside the group's largest component are then compared with every
-    block, which makes the result exact.
-    """
+def _crowded(common: DataFrame) -> DataFrame:
+    """``node, first`` of documents that have more weak pieces than they can spare."""
     weak = F.count(F.lit(1)).over(Window.partitionBy("node", "tag"))
-    bound = common.select("node", "first", (weak > F.col("tag") % 128 - 1).alias("bound")).where("bound")
-    groups = connected_components(bound, "node", "first").withColumnRenamed("component", "grp")
-    sizes = groups.groupBy("grp").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    members = (
-        groups.join(sizes, "grp").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")).join(texts, "node").checkpoint()
-    )
-    if members.isEmpty():
-        return members.select(F.col("node").alias("a"), F.col("node").alias("b"))
-    asking = members.withColumn("asks", F.lit(True)).withColumn("task", F.xxhash64("grp", "block"))
-    hub = members.where("block = 0").withColumn("asks", F.lit(False))
-    hub = hub.withColumn("task", F.explode(F.expr("transform(sequence(0, blocks - 1), i -> xxhash64(grp, i))")))
-    columns = ["task", "asks", "node", "text"]
-    links = _compare_blocks(asking.select(columns).unionByName(hub.select(columns))).checkpoint()
-
-    joined = members.select("grp", "node", "blocks").join(connected_components(links), "node", "left")
-    joined = joined.withColumn("component", F.coalesce("component", "node"))
-    largest = joined.groupBy("grp", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("grp").agg(
-        F.max_by("component", F.struct("n", "component")).alias("largest")
-    )
-    apart = joined.join(largest, "grp").where("component != largest").select("node")
-    # Blocks of what is left, each sent to meet every block of its group.
-    left = members.join(apart, "node", "left_semi").withColumn("asks", F.lit(True))
-    counts = left.groupBy("grp").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"))
-    left = left.join(counts, "grp").withColumn("part", F.pmod(F.xxhash64("node", F.lit(1)), "parts"))
-    left = left.withColumn("task", F.explode(F.expr("transform(sequence(0, blocks - 1), i -> xxhash64(grp, i, part))")))
-    others = members.join(counts, "grp").withColumn("asks", F.lit(False))
-    others = others.withColumn(
-        "task", F.explode(F.expr("transform(sequence(0, parts - 1), i -> xxhash64(grp, block, cast(i as bigint)))"))
-    )
-    return links.unionByName(_compare_blocks(left.select(columns).unionByName(others.select(columns))))
+    return common.select("node", "first", (weak > F.col("tag") % 128 - 1).alias("bound")).where("bound")
 
 
 def link_documents(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -290,7 +219,7 @@ def link_documents(documents: DataFrame, key: str = "doc_id", text: str = "text"
     involved = shared.select("node").distinct()
     texts = rows.join(involved.withColumnRenamed("node", "id"), "id", "left_semi").select(F.col("id").alias("node"), "text")
     likeliest = pairs.groupBy("b").agg(F.max_by("a", F.struct("met", -F.col("a"))).alias("a"))
-    links = _verify(likeliest, texts).unionByName(_large_groups(shared.where(F.col("met") > COMMON), texts)).checkpoint()
+    links = _verify(likeliest, texts).unionByName(link_large_groups(_crowded(shared.where(F.col("met") > COMMON)), texts, _similar_texts)).checkpoint()
     found = connected_components(links)
     rest = pairs.join(likeliest, ["a", "b"], "left_anti")
     for end in ("a", "b"):

@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercadia.llm import decontamination, html_extraction, language_id, mixing, ngram_join, warc
+from mercadia.llm import decontamination, html_extraction, language_id, line_dedup, mixing, ngram_join, warc
 from mercadia.plans.storage import shared_dir
 
 
@@ -52,3 +52,9 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     archive = f"{shared_dir(spark)}/archive-{uuid.uuid4().hex}"
     warc.write_archive(_table(spark, folder, "pages"), archive)
     return warc.read_archive(spark, archive).drop("payload")
+
+
+def line_deduplication(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated_lines(documents).select("doc_id", "line_dedup.*", "text")
