@@ -6,10 +6,19 @@ and returns the operator's result over whole tables and whole texts.
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercadia.llm import decontamination, html_extraction, language_id, line_dedup, mixing, ngram_join, warc
+from mercadia.llm import (
+    decontamination,
+    html_extraction,
+    language_id,
+    line_dedup,
+    mixing,
+    ngram_join,
+    personal_data,
+    warc,
+)
 from mercadia.plans.storage import shared_dir
 
 
@@ -58,3 +67,21 @@ def line_deduplication(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat an earlier one."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     return line_dedup.remove_repeated_lines(documents).select("doc_id", "line_dedup.*", "text")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts of the fixed kinds and all places as text."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents"))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("fixed", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *[count(kind) for kind in personal_data.FIXED],
+        F.sha2(joined(F.col("fixed")), 256).alias("base_sha256"),
+        joined(F.concat("fixed", "added")).alias("spans"),
+    )
