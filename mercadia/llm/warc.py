@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 REVISIT_BYTES = 1000
 FILE_BYTES = 256 << 20
 BLOCK_CAPTURES = 3000
+STRETCH_BYTES = 8 << 20
 _CAPTURE = "url_key string, page_id long, file string, start long, size long"
 
 
@@ -182,9 +183,10 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
          ("payload", pa.binary()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string())]
     )
     captures = spark.read.parquet(f"{folder}/blocks").select("captures").mapInArrow(entries, "file string, start long, size long")
-    # A file is read in stretches, so a few large files still keep many tasks busy.
-    stretch = F.floor(F.col("start") / (8 << 20))
-    return captures.repartition("file", stretch).sortWithinPartitions("file", "start").mapInArrow(
+    # Files are read in stretches, dealt out by the bytes they hold rather than by the small index rows.
+    stretch = F.floor(F.col("start") / STRETCH_BYTES)
+    total = spark.read.parquet(f"{folder}/captures").agg(F.sum("size")).first()[0] or 0
+    return captures.repartition(2 * total // STRETCH_BYTES + 1, "file", stretch).sortWithinPartitions("file", "start").mapInArrow(
         read,
         "page_id long, url string, record_type string, refers_to long, payload binary, payload_bytes long, payload_digest string",
     )
