@@ -166,7 +166,7 @@ def test_language_of_unseen_texts(spark):
 def test_personal_data_rules_and_credentials(spark):
     card = "4111 1111-11111111"  # a well-known number for trying out card forms
     secret = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"
-    text = f"é a.b@x.example.com, 1.2.3.4 999.1.1.1 {card}, {card[:-1]}7, +1 (743) 555-3824 token = \"{secret}\" end"
+    text = f"é a.b@x.example.com, 1.2.3.4 999.1.1.1 and {card}, {card[:-1]}7, +1 (743) 555-3824 token = \"{secret}\" end"
     rows = [(1, text), (2, None), (3, ""), (4, "no data at all"), (5, "+1-2 1.2.3")]
     found = {r["doc_id"]: r for r in personal_data.find_personal_data(documents(spark, rows)).collect()}
     assert [(s["kind"], text[s["start"] : s["end"]]) for s in found[1]["fixed"]] == [
