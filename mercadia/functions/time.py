@@ -5,8 +5,9 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The only accepted layout of time text: YYYY-MM-DD HH:MM:SS, no zone.
-TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# The only accepted layout of time text: YYYY-MM-DD HH:MM:SS, no zone.  \z is
+# the very end; $ would also match before a closing line break.
+TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 _MICROS_PER_DAY = 86_400_000_000
 

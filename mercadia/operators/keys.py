@@ -1,71 +1,37 @@
-"""Dense surrogate keys without a single-partition window.
+"""Dense surrogate keys without moving the rows.
 
-A global ``row_number()`` moves every row to one task.  Instead rows are
-spread over ``buckets`` hash buckets of their natural key; each bucket is
-numbered by a ``row_number()`` inside its own partition, and each bucket's
-offset (the number of rows in all lower buckets) is added.  Offsets come from
-per-bucket counts - partial counts are combined before the shuffle, and the
-result has one row per bucket, a size fixed by ``buckets`` - that are
-broadcast back.
+A global ``row_number()`` would send every row to one task.  Instead the
+input is checkpointed to the shared ``spark.checkpoint.dir``, which fixes its
+partitions.  Each partition's rows are numbered where they lie, and the
+number of rows in all earlier partitions is added; those offsets, one row
+per partition, are the only thing that is broadcast.
 
-Counting and numbering both read the input, so by default the input is
-first checkpointed to the shared ``spark.checkpoint.dir``: the upstream
-joins run once, the lineage is cut, and a lost executor re-reads the
-checkpoint instead of replaying the joins.
-
-The keys depend only on the data (bucket of the natural key, order of the
-natural key inside the bucket), not on partitioning or task timing, so a
-recomputed partition yields the same keys.  The natural key should be unique
-per row; if it is not, ties are ordered by every other column so equal rows
-are interchangeable.
+Upstream joins run once, the lineage is cut, and a lost executor re-reads
+the checkpoint, so a recomputed partition yields the same keys.  Which row
+gets which key is not defined beyond that.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def default_buckets(df: DataFrame) -> int:
-    """Bucket count: the session's shuffle partition count (at least 1)."""
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(n, 1)
+# monotonically_increasing_id() keeps the row's place in its partition in the lower 33 bits.
+_PLACE_BITS = 33
 
 
-def with_dense_key(
-    df: DataFrame,
-    key_name: str,
-    natural_key: Sequence[str],
-    buckets: int | None = None,
-    first: bool = True,
-    checkpoint: bool = True,
-) -> DataFrame:
+def with_dense_key(df: DataFrame, key_name: str, first: bool = True) -> DataFrame:
     """Add ``key_name``: distinct integers 1..N over the N rows of ``df``.
 
-    With ``first`` the key becomes the first column.  ``checkpoint=False``
-    skips the checkpoint when the input is cheap to compute twice.
+    With ``first`` the key becomes the first column, else the last.
     """
     from mercadia.plans.storage import shared_dir
 
-    natural_key = list(natural_key)
-    b = buckets or default_buckets(df)
-    ties = [c for c in df.columns if c not in natural_key]
-    hashed = ", ".join(f"`{c}`" for c in natural_key)
-    bucketed = df.withColumn("__b", F.expr(f"pmod(xxhash64({hashed}), {b})"))
-    if checkpoint:
-        shared_dir(df.sparkSession)
-        bucketed = bucketed.checkpoint(eager=True)
-    counts = bucketed.groupBy("__b").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = counts.select(
-        "__b",
-        F.coalesce(
-            F.sum("__n").over(Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("__off"),
-    )
-    order = ", ".join(f"`{c}` ASC NULLS FIRST" for c in natural_key + ties)
-    numbered = bucketed.withColumn("__r", F.expr(f"row_number() OVER (PARTITION BY __b ORDER BY {order})"))
-    out = numbered.join(F.broadcast(offsets), "__b")
-    key = f"CAST(__off + __r AS BIGINT) AS `{key_name}`"
-    cols = [f"`{c}`" for c in df.columns]
-    return out.selectExpr(*([key, *cols] if first else [*cols, key]))
+    shared_dir(df.sparkSession)
+    fixed = df.checkpoint(eager=True)
+    counts = fixed.groupBy(F.spark_partition_id().alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))
+    placed = fixed.select("*", F.spark_partition_id().alias("__part"), place.alias("__place"))
+    key = (F.col("__off") + F.col("__place") + 1).cast("bigint").alias(key_name)
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    return placed.join(F.broadcast(offsets), "__part").select(*([key, *columns] if first else [*columns, key]))

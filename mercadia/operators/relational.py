@@ -23,6 +23,19 @@ def orphan_rows(child: DataFrame, key: str, parent: DataFrame, parent_key: str |
     return unmatched
 
 
+def count_orphans(child: DataFrame, key: str, parent: DataFrame, parent_key: str | None = None,
+                  null_is_orphan: bool = False, name: str = "orphans") -> DataFrame:
+    """One row with the number of ``child`` rows whose ``key`` matches no ``parent`` row.
+
+    Rows are counted per key first, so the join moves one row per key and
+    task however often a key occurs.  Null keys count as in
+    :func:`orphan_rows`.
+    """
+    counted = child.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    missing = orphan_rows(counted, key, parent, parent_key, null_is_orphan)
+    return missing.agg(F.coalesce(F.sum("__n"), F.lit(0)).alias(name))
+
+
 def insert_if_absent(existing: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``existing`` plus the rows of ``new`` whose ``keys`` it lacks."""
     return existing.unionByName(new.join(existing.select(*keys), list(keys), "left_anti"))

@@ -13,10 +13,12 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mercadia.plans import cleaning
 from mercadia.plans.star_orders import OrderStar, build_order_star
 from mercadia.sources.raw import read_raw, read_raw_csv
+from mercadia.sources.schemas import RAW_SCHEMAS
 
 # Snapshot time stamped on versioned dimensions and batch rows when a caller
 # gives none: the first day after the last purchase month in the history.
@@ -86,6 +88,17 @@ class Warehouse:
             frames[name] = df.persist(StorageLevel.MEMORY_AND_DISK) if name in shared else df
         return frames
 
+    def release(self) -> None:
+        """Drop all persisted frames; they are built anew when next asked for."""
+        built = self.__dict__
+        frames = [*built.pop("clean", {}).values(), built.pop("dim_geolocation", None)]
+        for star in ("order_star", "item_star"):
+            if star in built:
+                frames += built.pop(star).tables().values()
+        for frame in frames:
+            if frame is not None:
+                frame.unpersist()
+
     @cached_property
     def translation(self) -> DataFrame:
         """The category translation lookup."""
@@ -117,12 +130,28 @@ class Warehouse:
         return dim_geolocation(self.raw("geolocation", with_position=False)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-_WAREHOUSES: dict[tuple[int, str], Warehouse] = {}
+_WAREHOUSES: dict[tuple[int, str], tuple[tuple, Warehouse]] = {}
+
+
+def _state_of_files(spark: SparkSession, raw_dir: str) -> tuple:
+    """Changes whenever a raw table's file is added, removed, resized or rewritten."""
+    tables = f"{raw_dir.rstrip('/')}/{{{','.join(sorted(RAW_SCHEMAS))}}}.parquet"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(tables)
+    # Only the listing is read, not the files.
+    row = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return tuple(row)
 
 
 def warehouse(spark: SparkSession, raw_dir: str) -> Warehouse:
-    """The shared :class:`Warehouse` of this session and raw folder."""
+    """The shared :class:`Warehouse` of this session and raw folder, for the data as it is now.
+
+    When a raw table has changed since the last call, the frames built from
+    the old data are released and a new warehouse takes their place.
+    """
     key = (id(spark), raw_dir)
-    if key not in _WAREHOUSES:
-        _WAREHOUSES[key] = Warehouse(spark, raw_dir)
-    return _WAREHOUSES[key]
+    state = _state_of_files(spark, raw_dir)
+    if key not in _WAREHOUSES or _WAREHOUSES[key][0] != state:
+        if key in _WAREHOUSES:
+            _WAREHOUSES[key][1].release()
+        _WAREHOUSES[key] = (state, Warehouse(spark, raw_dir))
+    return _WAREHOUSES[key][1]

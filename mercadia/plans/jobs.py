@@ -36,11 +36,15 @@ from mercadia.sources.schemas import SOURCE_TABLES, typed_schema
 def job_root(spark: SparkSession, raw_dir: str) -> str:
     """Folder of the tables that jobs store for ``raw_dir``.
 
-    It lives in the shared work folder (``spark.checkpoint.dir``), one
-    sub-folder per raw folder, so jobs over different inputs never collide.
+    It lies in the folder named by the setting ``spark.mercadia.root``, or
+    else in the configured ``spark.checkpoint.dir``, so later applications
+    with the same setting find the tables again.  Each raw folder has a
+    sub-folder of its own, so jobs over different inputs never collide.
     """
     tag = hashlib.sha1(raw_dir.encode()).hexdigest()[:16]
-    return f"{storage.shared_dir(spark)}/mercadia/{tag}"
+    conf = spark.sparkContext.getConf()
+    base = conf.get("spark.mercadia.root", conf.get("spark.checkpoint.dir", None)) or storage.shared_dir(spark)
+    return f"{base.rstrip('/')}/mercadia/{tag}"
 
 
 def _now() -> dt.datetime:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from mercadia.operators.relational import orphan_rows
+from mercadia.operators.relational import count_orphans
 from mercadia.operators.shares import share_of_total
 
 # Keys that the operational schema declares unique, per source table.
@@ -117,9 +117,8 @@ def _foreign_key_rows(raw: dict[str, DataFrame]) -> list[DataFrame]:
     frames = []
     for child, col, parent, pcol in FOREIGN_KEYS:
         if child in raw and parent in raw:
-            missing = orphan_rows(raw[child].select(col), col, raw[parent], pcol, null_is_orphan=False)
             frames.append(
-                missing.agg(F.count(F.lit(1)).alias("violations")).select(
+                count_orphans(raw[child], col, raw[parent], pcol, name="violations").select(
                     F.lit(child).alias("table_name"),
                     F.lit("foreign_key").alias("rule"),
                     F.lit(col).alias("column_name"),
@@ -161,9 +160,7 @@ def referential_integrity(
         ("purchase_date_key", calendar, "date_key"),
     ]
     frames = [
-        orphan_rows(fact.select(col), col, dim, dcol, null_is_orphan=False)
-        .agg(F.count(F.lit(1)).alias("orphans"))
-        .select(F.lit(col).alias("key_column"), "orphans", (F.col("orphans") == 0).alias("passed"))
+        count_orphans(fact, col, dim, dcol).select(F.lit(col).alias("key_column"), "orphans", (F.col("orphans") == 0).alias("passed"))
         for col, dim, dcol in checks
     ]
     return _stack(frames)
@@ -177,9 +174,7 @@ def orphan_report(fact: DataFrame, customers: DataFrame, products: DataFrame, se
         ("Órdenes sin vendedor", "seller_key", sellers),
     ]
     frames = [
-        orphan_rows(fact.select(col), col, dim, null_is_orphan=True)
-        .agg(F.count(F.lit(1)).alias("count"))
-        .select(F.lit(label).alias("issue"), "count")
+        count_orphans(fact, col, dim, null_is_orphan=True, name="count").select(F.lit(label).alias("issue"), "count")
         for label, col, dim in checks
     ]
     return _stack(frames)
@@ -187,10 +182,7 @@ def orphan_report(fact: DataFrame, customers: DataFrame, products: DataFrame, se
 
 def orphan_customer_count(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Fact rows whose customer key matches no dimension row (null counts)."""
-    return (
-        orphan_rows(fact.select("customer_key"), "customer_key", customers, null_is_orphan=True)
-        .agg(F.count(F.lit(1)).alias("huerfanos"))
-    )
+    return count_orphans(fact, "customer_key", customers, null_is_orphan=True, name="huerfanos")
 
 
 def null_profile(fact: DataFrame) -> DataFrame:

@@ -158,7 +158,7 @@ def dim_geolocation(raw_geolocation: DataFrame) -> DataFrame:
         upper_state(F.col("geolocation_state")).alias("geolocation_state"),
     ).distinct()
     with_region = norm.withColumn("geolocation_region", state_to_region(F.col("geolocation_state")))
-    return with_dense_key(with_region, "geolocation_key", GEO_COLUMNS)
+    return with_dense_key(with_region, "geolocation_key")
 
 
 def current(dim: DataFrame) -> DataFrame:
@@ -289,7 +289,7 @@ def fct_order_items_wide(
 
 def fct_order_items(wide: DataFrame) -> DataFrame:
     """The item fact with a dense ``order_fact_key`` and its declared columns."""
-    keyed = with_dense_key(wide, "order_fact_key", ["order_id", "order_item_id", POS])
+    keyed = with_dense_key(wide, "order_fact_key")
     return keyed.select(*FCT_ORDER_ITEMS_COLUMNS)
 
 
@@ -316,7 +316,7 @@ def fct_sales_monthly(fact: DataFrame, products: DataFrame) -> DataFrame:
                 "avg_price", "num_orders")
     )
     # Aggregated rows of a materialised fact: cheap to read twice.
-    return with_dense_key(summary, "sales_monthly_key", ["product_id", "year", "month"], checkpoint=False)
+    return with_dense_key(summary, "sales_monthly_key")
 
 
 def _key_to_date(col: str) -> F.Column:
@@ -354,7 +354,7 @@ def fct_customer_summary(fact: DataFrame, customers: DataFrame) -> DataFrame:
             (F.col("total_orders") > 1).alias("is_repeat_customer"),
         )
     )
-    return with_dense_key(summary, "customer_summary_key", ["customer_id", "customer_key"], checkpoint=False)
+    return with_dense_key(summary, "customer_summary_key")
 
 
 # ------------------------------------------------------------ SCD type 2 merge
@@ -401,7 +401,7 @@ def scd2_merge(
     additions = new_versions.unionByName(unseen)
     # The largest existing key is one number; new keys continue after it.
     top = dimension.agg(F.max(surrogate_key)).first()[0] or 0
-    added = with_dense_key(additions, "__k", [natural_key]).select(
+    added = with_dense_key(additions, "__k").select(
         (F.lit(top) + F.col("__k")).cast("long").alias(surrogate_key),
         natural_key,
         *tracked,

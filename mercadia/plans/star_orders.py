@@ -36,7 +36,7 @@ def dim_customers(clean_customers: DataFrame) -> DataFrame:
         "customer_state",
         state_to_region(F.col("customer_state")).alias("customer_region"),
     )
-    return with_dense_key(df, "customer_key", ["customer_id"])
+    return with_dense_key(df, "customer_key")
 
 
 def size_class(weight_g):
@@ -80,7 +80,7 @@ def dim_products(clean_products: DataFrame, translation: DataFrame) -> DataFrame
     )
     # Products and sellers are small next to orders: numbering them reads the
     # cleaned rows twice instead of checkpointing them.
-    return with_dense_key(df, "product_key", ["product_id"], checkpoint=False)
+    return with_dense_key(df, "product_key")
 
 
 def dim_sellers(clean_sellers: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def dim_sellers(clean_sellers: DataFrame) -> DataFrame:
         "seller_state",
         state_to_region(F.col("seller_state")).alias("seller_region"),
     )
-    return with_dense_key(df, "seller_key", ["seller_id"], checkpoint=False)
+    return with_dense_key(df, "seller_key")
 
 
 def dim_date(clean_orders: DataFrame) -> DataFrame:
@@ -270,7 +270,7 @@ def fct_orders(
         .join(sellers.select("seller_id", "seller_key"), "seller_id", "left")
         .select(*[c for c in FCT_ORDERS_COLUMNS if c != "order_key"])
     )
-    return with_dense_key(fact, "order_key", ["order_id"])
+    return with_dense_key(fact, "order_key")
 
 
 @dataclass

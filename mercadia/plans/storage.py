@@ -16,6 +16,7 @@ replaces rather than appends.
 
 import re
 import tempfile
+import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -73,7 +74,7 @@ def publish(df: DataFrame, root: str, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     db = _ensure_database(spark, root)
-    path = f"{root}/{name}/snapshot={uuid.uuid4().hex}"
+    path = f"{root}/{name}/snapshot={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     sort = SORT_COLUMNS.get(name)
     if sort and sort in df.columns:
         df = df.sortWithinPartitions(sort)
@@ -109,9 +110,27 @@ def stored(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.table(f"{database_name(root)}.{name}")
 
 
+def _snapshots(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Complete snapshots of a table, oldest first (a finished write leaves a success marker)."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/{name}/snapshot=*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    return sorted(str(f.getPath().getParent()) for f in found)
+
+
 def stored_exists(spark: SparkSession, root: str, name: str) -> bool:
-    """Whether table ``name`` has been stored under ``root`` in this catalog."""
-    return spark.catalog.tableExists(f"{database_name(root)}.{name}")
+    """Whether table ``name`` has been stored under ``root``, by this application or an earlier one.
+
+    A table that the session catalog does not know yet is registered with
+    its latest complete snapshot.
+    """
+    table = f"{database_name(root)}.{name}"
+    if spark.catalog.tableExists(table):
+        return True
+    found = _snapshots(spark, root, name)
+    if found:
+        _ensure_database(spark, root)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{found[-1]}'")
+    return bool(found)
 
 
 def table_location(spark: SparkSession, root: str, name: str) -> str:

@@ -307,6 +307,26 @@ LOAD_SCHEMA = StructType(
 )
 
 
+# Columns of the serving warehouse with their declared types.
+SERVING_TYPES = {
+    "dim_customers": "customer_key bigint, customer_id string, customer_unique_id string, "
+    "customer_zip_code_prefix string, customer_city string, customer_state string, customer_region string",
+    "dim_products": "product_key bigint, product_id string, product_category_name string, product_name_lenght int, "
+    "product_description_lenght int, product_photos_qty int, product_weight_g int, product_length_cm int, "
+    "product_height_cm int, product_width_cm int, product_category_name_english string, "
+    "product_volume_cm3 decimal(12,2), product_size string",
+    "dim_sellers": "seller_key bigint, seller_id string, seller_zip_code_prefix string, seller_city string, "
+    "seller_state string, seller_region string",
+    "dim_date": "date_key bigint, full_date date, year int, month int, day int, quarter int, day_of_week int, "
+    "day_of_year int, week_of_year int, month_name string, day_name string, quarter_name string, is_weekend boolean",
+    "fct_orders": "order_key bigint, order_id string, customer_key bigint, product_key bigint, seller_key bigint, "
+    "purchase_date_key bigint, order_status string, items_count int, total_items_price decimal(10,2), "
+    "total_freight decimal(10,2), total_payment decimal(10,2), order_total_value decimal(10,2), max_installments int, "
+    "payment_type string, review_score decimal(3,2), delivery_time_days int, estimated_delivery_time_days int, "
+    "is_delayed boolean, delay_days int",
+}
+
+
 class LoadError(RuntimeError):
     """A warehouse table did not receive every row that was read."""
 
@@ -325,7 +345,7 @@ def load_warehouse(spark: SparkSession, wh: Warehouse, root: str) -> DataFrame:
     storage.publish_many({name: df.limit(0) for name, df in sources.items()}, target)
     observed = {name: Observation(f"read_{name}") for name in sources}
     typed = {
-        name: df.select(*[F.col(c).cast(t) for c, t in df.dtypes]).observe(observed[name], F.count(F.lit(1)).alias("n"))
+        name: df.to(StructType.fromDDL(SERVING_TYPES[name])).observe(observed[name], F.count(F.lit(1)).alias("n"))
         for name, df in sources.items()
     }
     report = []

@@ -3,10 +3,9 @@
 Several rules keep "the first row" of a key, where first means earliest in
 table order: files by name, then rows by position inside the file.  Spark
 DataFrames are unordered, so the readers attach that order as an explicit
-column, ``_pos``, a long that sorts in table order: the file's rank by
-name, then the row index inside the file.  Parquet exposes the exact row
-index through the hidden ``_metadata`` column, so capturing the order costs
-no extra pass.
+column, ``_pos``, which sorts in table order.  Parquet exposes each row's file
+and exact row index through the hidden ``_metadata`` column, so capturing the
+order costs no extra pass.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,45 +21,23 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# Bits of the position that hold the row index inside one file.
-_ROW_BITS = 40
-
-
 def parquet_position() -> Column:
-    """Table-order position of a Parquet row as (file name, row index).
-
-    Kept for readers whose files share names; :func:`with_table_order`
-    gives a more compact position.
-    """
+    """Table-order position of a Parquet row: file name, then path, then row index."""
     return F.struct(
         F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.row_index").alias("row"),
     )
 
 
 def with_table_order(df: DataFrame) -> DataFrame:
-    """``df`` (a Parquet scan) plus ``_pos``, a long that sorts in table order.
+    """``df`` (a Parquet scan) plus ``_pos``, which sorts in table order.
 
-    ``_pos`` is the file's rank by name times 2^40 plus the row index inside
-    the file, so shuffles carry 8 bytes instead of a file name per row.  The
-    file ranks come from the driver's file listing (no job) and are
-    broadcast: one row per file.  A single-file table needs no lookup at all.
-    When two files share a name the (file name, row index) struct is used.
+    The scan itself knows each row's file and place, so this needs no file
+    listing and no join.  Files of one name in different folders are told
+    apart by their paths.
     """
-    files = df.inputFiles()
-    names = [p.rstrip("/").rsplit("/", 1)[-1] for p in files]
-    if len(set(names)) != len(names):
-        return df.withColumn(POS, parquet_position())
-    if len(names) <= 1:
-        return df.withColumn(POS, F.col("_metadata.row_index"))
-    rank = {name: i for i, name in enumerate(sorted(names))}
-    lookup = df.sparkSession.createDataFrame(list(rank.items()), "__file string, __rank long")
-    tagged = df.withColumn("__file", F.col("_metadata.file_name")).withColumn("__row", F.col("_metadata.row_index"))
-    return (
-        tagged.join(F.broadcast(lookup), "__file")
-        .withColumn(POS, F.col("__rank") * F.lit(1 << _ROW_BITS) + F.col("__row"))
-        .drop("__file", "__rank", "__row")
-    )
+    return df.withColumn(POS, parquet_position())
 
 
 def read_raw(spark: SparkSession, root: str, name: str, with_position: bool = False) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from mercadia.operators import first_per_key, insert_if_absent, orphan_rows, with_dense_key
+from mercadia.operators import count_orphans, first_per_key, insert_if_absent, orphan_rows, with_dense_key
 
 
 def test_first_per_key_hot_key_and_nulls(spark):
@@ -20,21 +20,23 @@ def test_first_per_key_plans_partial_aggregate(spark):
     assert "partial_min" in plan
 
 
-def test_dense_key_is_dense_and_stable(spark):
-    df = spark.range(0, 2000).select(F.concat(F.lit("id"), F.col("id").cast("string")).alias("nk"),
-                                     (F.col("id") % 7).alias("x"))
-    a = {r.nk: r.k for r in with_dense_key(df, "k", ["nk"], buckets=13).collect()}
-    b = {r.nk: r.k for r in with_dense_key(df.repartition(5), "k", ["nk"], buckets=13).collect()}
-    assert sorted(a.values()) == list(range(1, 2001))
-    assert a == b
+def test_dense_key_numbers_rows_where_they_lie(spark):
+    df = spark.range(0, 2000, numPartitions=7).select(F.col("id").cast("string").alias("nk"), (F.col("id") % 7).alias("x"))
+    keyed = with_dense_key(df.where("x < 5").repartition(5), "k")
+    assert keyed.columns == ["k", "nk", "x"]
+    first, again = ({r.nk: r.k for r in keyed.collect()} for _ in range(2))
+    assert sorted(first.values()) == list(range(1, len(first) + 1)) and first == again
+    plan = keyed._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
+    assert with_dense_key(df.where("false"), "k").count() == 0
 
 
-def test_dense_key_plan_has_no_single_partition_window_over_rows(spark):
-    df = spark.range(0, 100).select(F.col("id").cast("string").alias("nk"))
-    plan = with_dense_key(df, "k", ["nk"], buckets=4, checkpoint=False)._jdf.queryExecution().executedPlan()
-    text = plan.toString()
-    assert "row_number()" in text
-    assert "SinglePartition" not in text.split("BroadcastExchange")[0]
+def test_planted_orphans_are_counted(spark):
+    child = spark.createDataFrame([(k,) for k in ["a", "b", "b", "c", None, None, None]], "k string")
+    parent = spark.createDataFrame([("a",), ("a",), (None,)], "p string")
+    assert count_orphans(child, "k", parent, "p").first()["orphans"] == 3
+    assert count_orphans(child, "k", parent, "p", null_is_orphan=True, name="n").first()["n"] == 6
+    assert count_orphans(child.where("k = 'a'"), "k", parent, "p").first()["orphans"] == 0
 
 
 def test_orphan_rows_null_handling(spark):
