@@ -130,14 +130,13 @@ def softmax(x: np.ndarray) -> np.ndarray:
 
 def sample_windows(labelled: DataFrame, text: str, label: str, key: str) -> DataFrame:
     """``label, cut``: a bounded sample of windows from labelled texts."""
-    order = Window.partitionBy("label").orderBy(F.xxhash64(F.col("key")), "text")
-    chosen = (
-        labelled.select(F.col(label).cast("string").alias("label"), F.col(text).alias("text"), F.col(key).alias("key"))
-        .where("label IS NOT NULL AND text RLIKE '\\\\p{L}'")
-        .withColumn("n", F.row_number().over(order))
-        .where(F.col("n") <= SAMPLE_ROWS)
-        .select("label", "text")
-    )
+    rows = labelled.select(
+        F.col(label).cast("string").alias("label"), F.xxhash64(F.col(key)).alias("h"), F.col(text).alias("text")
+    ).where("label IS NOT NULL")
+    # Ranked by hash alone; texts are read only below each label's last chosen hash, one row a label.
+    place = F.row_number().over(Window.partitionBy("label").orderBy("h"))
+    last = rows.select("label", "h", place.alias("n")).where(F.col("n") <= SAMPLE_ROWS).groupBy("label").agg(F.max("h").alias("last"))
+    chosen = rows.join(F.broadcast(last), "label").where("h <= last AND text RLIKE '\\\\p{L}'").select("label", "text")
 
     def cut_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
