@@ -18,7 +18,6 @@ Subpackages:
   surrogate keys, shares of a total, top-k, anti-join orphan counts.
 * ``plans``     - the warehouse itself: ingestion, cleaning, both stars,
   marts, reports, quality checks and the stored-table jobs.
-* ``streaming`` - notes on incremental operation (the warehouse is batch).
 """
 
 __version__ = "0.1.0"
