@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from mercadia.plans.storage import shared_dir
 
 
+# Links per task; a short list of links is not worth hundreds of tasks and files in every round.
+TASK_LINKS = 200_000
+
+
 def _state(edges: DataFrame) -> tuple:
     row = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
     return row[0], row[1]
@@ -29,12 +33,15 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     )
     before = _state(edges)
     while before[0]:
+        tasks = -(-before[0] // TASK_LINKS)
+        edges = edges.coalesce(tasks)
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        edges = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        handed = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        edges = handed.coalesce(tasks).distinct().coalesce(tasks)
         lowest = edges.groupBy("u").agg(F.min("v").alias("m"))
         moved = edges.join(lowest, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = moved.unionByName(lowest.select("u", F.col("m").alias("v"))).distinct().checkpoint()
+        edges = moved.unionByName(lowest.select("u", F.col("m").alias("v"))).coalesce(tasks).distinct().checkpoint()
         after = _state(edges)
         if after == before:
             break
