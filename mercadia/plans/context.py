@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from mercadia.plans import cleaning
 from mercadia.plans.star_orders import OrderStar, build_order_star
-from mercadia.sources.raw import read_raw, read_raw_csv
+from mercadia.sources.raw import csv_reader, read_raw
 from mercadia.sources.schemas import RAW_SCHEMAS
 
 # Snapshot time stamped on versioned dimensions and batch rows when a caller
@@ -58,12 +58,7 @@ class Warehouse:
         ``file_names`` maps a table name (customers, order_headers, ...) to
         the file that holds it in ``csv_dir``.
         """
-        names = file_names or {}
-
-        def read(name: str, with_position: bool) -> DataFrame:
-            return read_raw_csv(spark, csv_dir, name, with_position, names.get(name))
-
-        return cls(spark, csv_dir, as_of, reader=read)
+        return cls(spark, csv_dir, as_of, reader=csv_reader(spark, csv_dir, file_names))
 
     def raw(self, name: str, with_position: bool = True) -> DataFrame:
         """Source table ``name`` with its declared schema (and table order)."""

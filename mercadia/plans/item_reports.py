@@ -11,7 +11,7 @@ first, so a seller or product that owns a large share of the items is
 spread over many tasks before its final count.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercadia.functions.rounding import exact_mean, mean_r2, pct_r2, ratio_r2
@@ -441,6 +441,50 @@ def cohort_revenue(s: ItemStar, true_first_month: bool = False) -> DataFrame:
     )
 
 
+def cohort_retention(s: ItemStar) -> DataFrame:
+    """How many of each month's new customers buy again, and what they have spent so far.
+
+    A person's cohort is the month of their first purchase.  Every cohort has
+    one row per month from its own to the latest purchase month of all, those
+    without purchases included.  Months are counted as one number, and item
+    rows are summed per person and month before anything else.
+    """
+    key = F.col("purchase_date_key")
+    month = (F.floor(key / 10000) * 12 + F.floor(key / 100) % 100 - 1).cast("int")
+    by_person = (
+        _with_customers(s, ["customer_unique_id"])
+        .groupBy("customer_unique_id", month.alias("month"))
+        .agg(F.sum("total_order_value").alias("spent"))
+        .withColumn("cohort", F.min("month").over(Window.partitionBy("customer_unique_id")))
+    )
+    # From here on a row is a cohort's month, so the windows are small.
+    by_cohort = by_person.groupBy("cohort", "month").agg(
+        F.count(F.lit(1)).alias("active"), F.coalesce(F.sum("spent"), F.lit(0)).cast(MONEY_SUM).alias("revenue")
+    )
+    cohort = Window.partitionBy("cohort").orderBy("month")
+    until_next = by_cohort.withColumn("latest", F.max("month").over(Window.partitionBy())).select(
+        "*",
+        F.first("active").over(cohort).alias("cohort_size"),
+        F.sum("revenue").over(cohort).alias("so_far"),
+        (F.coalesce(F.lead("month").over(cohort) - 1, "latest")).alias("last"),
+    )
+    bought = F.col("each") == F.col("month")
+    active = F.when(bought, F.col("active")).otherwise(F.lit(0))
+    return (
+        until_next.withColumn("each", F.explode(F.sequence("month", "last")))
+        .select(
+            F.make_date(F.floor(F.col("cohort") / 12).cast("int"), F.col("cohort") % 12 + 1, F.lit(1)).alias("cohort_month"),
+            (F.col("each") - F.col("cohort")).alias("months_since"),
+            "cohort_size",
+            active.alias("active_customers"),
+            (active / F.col("cohort_size")).alias("retention_rate"),
+            F.when(bought, F.col("revenue")).otherwise(F.lit(0)).cast(MONEY_SUM).alias("revenue"),
+            (F.col("so_far").cast("double") / F.col("cohort_size")).alias("lifetime_value"),
+        )
+        .orderBy("cohort_month", "months_since")
+    )
+
+
 def business_kpis(s: ItemStar) -> DataFrame:
     """One row of KPIs: volumes, revenue, means, late and canceled counts and rates."""
     fact = (

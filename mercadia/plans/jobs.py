@@ -29,7 +29,7 @@ from mercadia.plans import (
 )
 from mercadia.plans.context import DEFAULT_AS_OF, warehouse as shared_warehouse
 from mercadia.sources.files import read_csv, write_csv
-from mercadia.sources.raw import POS, read_raw
+from mercadia.sources.raw import POS, csv_reader, read_raw
 from mercadia.sources.schemas import SOURCE_TABLES, typed_schema
 
 
@@ -282,6 +282,16 @@ def run_full_etl(spark: SparkSession, raw_dir: str) -> DataFrame:
     return warehouse.run_full_etl(spark, raw_dir, job_root(spark, raw_dir), DEFAULT_AS_OF)
 
 
+def etl_from_csv(spark: SparkSession, csv_dir: str, file_names: dict[str, str] | None = None) -> DataFrame:
+    """The full run from headed CSV files; the loaded orders with ids in place of surrogate keys.
+
+    ``file_names`` maps table names to files not called ``<table>.csv``.
+    """
+    root = job_root(spark, csv_dir)
+    warehouse.run_full_etl(spark, csv_dir, root, DEFAULT_AS_OF, csv_reader(spark, csv_dir, file_names))
+    return views.orders_by_name(warehouse.served_star(spark, root))
+
+
 # -------------------------------------------------------------------- marts
 def _mart(name: str):
     def run(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -348,6 +358,9 @@ def cohort_by_first_purchase(spark: SparkSession, raw_dir: str) -> DataFrame:
     return item_reports.cohort_revenue(_w(spark, raw_dir).item_star, true_first_month=True)
 
 
+cohort_retention = _item(item_reports.cohort_retention)
+
+
 def mv_monthly_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Store the item-grain monthly sales table and return the stored rows."""
     root = job_root(spark, raw_dir)

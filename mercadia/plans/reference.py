@@ -705,6 +705,28 @@ SELECT CAST(year(first_day) AS INTEGER) AS cohort_year, CAST(month(first_day) AS
        {_r2_ratio('sum(spent)', 'count(*)')} AS revenue_per_customer
 FROM per_person GROUP BY 1, 2 ORDER BY 1, 2"""
 
+COHORT_RETENTION_SQL = _B + """
+, person_months AS (
+  SELECT c.customer_unique_id AS person, CAST(date_trunc('month', f.day) AS DATE) AS month,
+         sum(f.total_order_value) AS spent
+  FROM item_fact f JOIN dim_customers_b c ON c.customer_id = f.customer_id GROUP BY 1, 2
+), firsts AS (
+  SELECT person, min(month) AS cohort FROM person_months GROUP BY 1
+), latest AS (
+  SELECT max(month) AS last_month FROM person_months
+), grid AS (
+  SELECT cohort, size, CAST(unnest(generate_series(cohort, last_month, INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM (SELECT cohort, count(*) AS size FROM firsts GROUP BY 1), latest
+), seen AS (
+  SELECT cohort, month, count(*) AS active, sum(spent) AS revenue
+  FROM person_months JOIN firsts USING (person) GROUP BY 1, 2
+)
+SELECT cohort AS cohort_month, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since,
+       size AS cohort_size, coalesce(active, 0) AS active_customers, coalesce(active, 0) / size AS retention_rate,
+       CAST(coalesce(revenue, 0) AS DECIMAL(20,2)) AS revenue,
+       CAST(sum(coalesce(revenue, 0)) OVER (PARTITION BY cohort ORDER BY month) AS DOUBLE) / size AS lifetime_value
+FROM grid LEFT JOIN seen USING (cohort, month) ORDER BY 1, 2"""
+
 INGEST_GEOLOCATION_SQL = """
 SELECT *, TIMESTAMP '2018-11-01 00:00:00' AS created_at FROM geolocation"""
 INGEST_PRODUCTS_SQL = "SELECT * FROM products"
@@ -822,6 +844,7 @@ _SQL = {
     "load_history": LOAD_HISTORY_SQL,
     "check_constraints": CHECK_CONSTRAINTS_SQL,
     "cohort_by_first_purchase": COHORT_BY_FIRST_PURCHASE_SQL,
+    "cohort_retention": COHORT_RETENTION_SQL,
     "mv_executive_dashboard": MV_EXECUTIVE_DASHBOARD_SQL,
     "ingest_geolocation": INGEST_GEOLOCATION_SQL,
     "ingest_products": INGEST_PRODUCTS_SQL,

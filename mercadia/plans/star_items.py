@@ -52,26 +52,14 @@ def season_of(month) -> F.Column:
     return expr
 
 
-def calendar_range(
-    spark: SparkSession,
-    start: dt.date = CALENDAR_START,
-    end: dt.date = CALENDAR_END,
-    existing: DataFrame | None = None,
-) -> DataFrame:
-    """A calendar row per day from ``start`` to ``end`` inclusive.
+def calendar_days(days: DataFrame) -> DataFrame:
+    """A calendar row for every ``full_date`` of ``days``.
 
     Keys are ``yyyyMMdd`` integers, weeks are ISO weeks, weekdays count from
-    Sunday = 0.  With ``existing`` the days it already holds are kept and
-    only missing keys are added.  An empty range (start after end) adds
-    nothing.  The row count is the number of days in the span.
+    Sunday = 0.
     """
-    days = (
-        spark.range(1)
-        .where(F.lit(start) <= F.lit(end))
-        .select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("full_date"))
-    )
     d = F.col("full_date")
-    cal = days.select(
+    return days.select(
         yyyymmdd(d).alias("date_key"),
         d,
         F.year(d).alias("year"),
@@ -86,6 +74,26 @@ def calendar_range(
         F.lit(False).alias("is_holiday"),
         season_of(F.month(d)).alias("season"),
     )
+
+
+def calendar_range(
+    spark: SparkSession,
+    start: dt.date = CALENDAR_START,
+    end: dt.date = CALENDAR_END,
+    existing: DataFrame | None = None,
+) -> DataFrame:
+    """A calendar row per day from ``start`` to ``end`` inclusive.
+
+    With ``existing`` the days it already holds are kept and only missing
+    keys are added.  An empty range (start after end) adds
+    nothing.  The row count is the number of days in the span.
+    """
+    days = (
+        spark.range(1)
+        .where(F.lit(start) <= F.lit(end))
+        .select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("full_date"))
+    )
+    cal = calendar_days(days)
     return insert_if_absent(existing, cal, ["date_key"]) if existing is not None else cal
 
 

@@ -65,21 +65,35 @@ def _ensure_database(spark: SparkSession, root: str) -> str:
 SORT_COLUMNS = {"fct_orders": "purchase_date_key", "fct_order_items": "purchase_date_key"}
 
 
-def publish(df: DataFrame, root: str, name: str) -> DataFrame:
-    """Write ``df`` as a new snapshot of table ``name`` and point the name at it.
+# Empty file in the folder of every snapshot that a table name has pointed at.
+_PUBLISHED = "_PUBLISHED"
+
+
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system of ``path`` and the path as it takes it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _write_snapshot(df: DataFrame, root: str, name: str) -> str:
+    """Write ``df`` as a new snapshot of table ``name``, not yet visible to readers; its folder.
 
     Tables named in :data:`SORT_COLUMNS` are sorted within each write task
-    by that column first.  Returns the stored table as a frame read back
-    from storage.
+    by that column first.
     """
-    spark = df.sparkSession
-    db = _ensure_database(spark, root)
     path = f"{root}/{name}/snapshot={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     sort = SORT_COLUMNS.get(name)
     if sort and sort in df.columns:
         df = df.sortWithinPartitions(sort)
     df.write.mode("errorifexists").parquet(path)
-    table = f"{db}.{name}"
+    return path
+
+
+def _switch(spark: SparkSession, root: str, name: str, path: str) -> DataFrame:
+    """Point table ``name`` at a written snapshot; the stored table."""
+    files, marker = _file_system(spark, f"{path}/{_PUBLISHED}")
+    files.create(marker).close()
+    table = f"{_ensure_database(spark, root)}.{name}"
     if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
         spark.catalog.refreshTable(table)
@@ -88,21 +102,30 @@ def publish(df: DataFrame, root: str, name: str) -> DataFrame:
     return spark.table(table)
 
 
+def publish(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Write ``df`` as a new snapshot of table ``name`` and point the name at it.
+
+    Returns the stored table as a frame read back from storage.
+    """
+    return _switch(df.sparkSession, root, name, _write_snapshot(df, root, name))
+
+
 def publish_many(frames: dict[str, DataFrame], root: str, max_parallel: int = 8) -> dict[str, DataFrame]:
     """Publish independent tables at the same time; name -> stored frame.
 
     Each table is its own Spark job, submitted from its own driver thread,
     so small tables do not wait for each other.  Use it only for tables
-    that do not depend on one another.  The first failure is raised after
-    the other writes finish.
+    that do not depend on one another.  The names are pointed at the new
+    snapshots, in the given order, once all are written: a failing table
+    raises its error and leaves every table as it was.
     """
     if not frames:
         return {}
-    first = next(iter(frames.values()))
-    _ensure_database(first.sparkSession, root)
+    spark = next(iter(frames.values())).sparkSession
     with ThreadPoolExecutor(max_workers=min(max_parallel, len(frames))) as pool:
-        futures = {name: pool.submit(publish, df, root, name) for name, df in frames.items()}
-        return {name: f.result() for name, f in futures.items()}
+        futures = {name: pool.submit(_write_snapshot, df, root, name) for name, df in frames.items()}
+        written = {name: f.result() for name, f in futures.items()}
+    return {name: _switch(spark, root, name, path) for name, path in written.items()}
 
 
 def stored(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -111,9 +134,9 @@ def stored(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def _snapshots(spark: SparkSession, root: str, name: str) -> list[str]:
-    """Complete snapshots of a table, oldest first (a finished write leaves a success marker)."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/{name}/snapshot=*/_SUCCESS")
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    """Published snapshots of a table, oldest first."""
+    files, markers = _file_system(spark, f"{root}/{name}/snapshot=*/{_PUBLISHED}")
+    found = files.globStatus(markers) or []
     return sorted(str(f.getPath().getParent()) for f in found)
 
 
@@ -121,7 +144,7 @@ def stored_exists(spark: SparkSession, root: str, name: str) -> bool:
     """Whether table ``name`` has been stored under ``root``, by this application or an earlier one.
 
     A table that the session catalog does not know yet is registered with
-    its latest complete snapshot.
+    its latest published snapshot.
     """
     table = f"{database_name(root)}.{name}"
     if spark.catalog.tableExists(table):

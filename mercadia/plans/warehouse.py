@@ -10,6 +10,7 @@ stored, which also cuts the lineage a lost executor would have to replay.
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -31,7 +32,7 @@ from mercadia.plans.star_items import (
     fct_order_items_wide,
     fct_sales_monthly,
 )
-from mercadia.plans.star_orders import dim_customers, dim_date, dim_products, dim_sellers, fct_orders
+from mercadia.plans.star_orders import OrderStar, dim_customers, dim_date, dim_products, dim_sellers, fct_orders
 from mercadia.sources.raw import POS, read_raw, with_table_order
 from mercadia.sources.schemas import SOURCE_TABLES
 
@@ -48,10 +49,16 @@ MARTS = "marts"
 RUN_LOG = "run_log"
 
 # Load order of the source tables: every table after the tables it refers to.
-LOAD_LEVELS = [
-    ["customers", "sellers", "products", "category_translation", "geolocation"],
-    ["order_headers"],
-    ["order_items", "order_payments", "order_reviews"],
+LOAD_ORDER = [
+    "customers",
+    "sellers",
+    "products",
+    "category_translation",
+    "geolocation",
+    "order_headers",
+    "order_items",
+    "order_payments",
+    "order_reviews",
 ]
 # Source tables deduplicated at ingestion (so their table order matters).
 _ORDERED_SOURCES = {"customers", "order_reviews"}
@@ -90,35 +97,37 @@ INGEST_SCHEMA = StructType(
 )
 
 
-def ingest_sources(spark: SparkSession, raw_dir: str, root: str, as_of: dt.datetime) -> DataFrame:
-    """Type the nine raw tables, parents first (see :data:`LOAD_LEVELS`), into operational tables.
+def ingest_sources(spark: SparkSession, raw_dir: str, root: str, as_of: dt.datetime,
+                   reader: Callable[[str, bool], DataFrame] | None = None) -> DataFrame:
+    """Type the nine raw tables, parents first (see :data:`LOAD_ORDER`), into operational tables.
 
     Violations of keys, not-null, foreign-key and length rules are reported
     in the log; no row is dropped for them.  Key and foreign-key checks read
     only key columns; the row-by-row rules and the counts of rows read and
     loaded are observed during the single write of each table.  A failing
-    table stops the job; a rerun replaces every table.
+    table stops the job before any table is replaced; a rerun replaces every
+    table.  ``reader`` replaces the reader of raw Parquet tables, as in
+    :class:`~mercadia.plans.context.Warehouse`.
     """
-    raws = {name: read_raw(spark, raw_dir, name, with_position=name in _ORDERED_SOURCES) for name in SOURCE_TABLES}
+    if reader is None:
+        raws = {name: read_raw(spark, raw_dir, name, with_position=name in _ORDERED_SOURCES) for name in SOURCE_TABLES}
+    else:
+        raws = {name: reader(name, name in _ORDERED_SOURCES) for name in SOURCE_TABLES}
     for row in quality.key_violations(raws).where(F.col("violations") > 0).collect():
         log.warning("%s %s %s: %d violations", row.table_name, row.rule, row.column_name, row.violations)
     out_root = f"{root}/{OPERATIONAL}"
-    observed = {}
-    for level in LOAD_LEVELS:
-        # Tables of one level have no parent among each other and are written
-        # together; a failure ends the run before the next level starts.
-        frames = {}
-        for name in level:
-            # Rows read and the row-by-row rule checks are observed during
-            # the table's single write; no separate scan is needed for them.
-            rules = quality.row_rule_metrics(name)
-            read_obs, load_obs = Observation(f"read_{name}"), Observation(f"load_{name}")
-            raw = raws[name].observe(
-                read_obs, F.count(F.lit(1)).alias("n"), *[m.alias(f"v{i}") for i, (_, _, m) in enumerate(rules)]
-            )
-            frames[name] = ingest_table(name, raw, as_of).drop(POS).observe(load_obs, F.count(F.lit(1)).alias("n"))
-            observed[name] = (rules, read_obs, load_obs)
-        storage.publish_many(frames, out_root)
+    observed, frames = {}, {}
+    for name in LOAD_ORDER:
+        # Rows read and the row-by-row rule checks are observed during
+        # the table's single write; no separate scan is needed for them.
+        rules = quality.row_rule_metrics(name)
+        read_obs, load_obs = Observation(f"read_{name}"), Observation(f"load_{name}")
+        raw = raws[name].observe(
+            read_obs, F.count(F.lit(1)).alias("n"), *[m.alias(f"v{i}") for i, (_, _, m) in enumerate(rules)]
+        )
+        frames[name] = ingest_table(name, raw, as_of).drop(POS).observe(load_obs, F.count(F.lit(1)).alias("n"))
+        observed[name] = (rules, read_obs, load_obs)
+    storage.publish_many(frames, out_root)
     report = []
     for name in SOURCE_TABLES:
         rules, read_obs, load_obs = observed[name]
@@ -221,8 +230,6 @@ def stored_order_star(spark: SparkSession, wh: Warehouse, root: str):
     out = f"{root}/{STAR_ORDERS}"
     if not all(storage.stored_exists(spark, out, n) for n in STAR_ORDER_TABLES):
         build_star_orders(spark, wh, root)
-    from mercadia.plans.star_orders import OrderStar
-
     return OrderStar(*[storage.stored(spark, out, n) for n in STAR_ORDER_TABLES])
 
 
@@ -380,6 +387,11 @@ def load_warehouse(spark: SparkSession, wh: Warehouse, root: str) -> DataFrame:
     return _manifest(spark, report, LOAD_SCHEMA)
 
 
+def served_star(spark: SparkSession, root: str) -> OrderStar:
+    """The order-grain star as loaded into the serving warehouse."""
+    return OrderStar(*[storage.stored(spark, f"{root}/{SERVING}", n) for n in STAR_ORDER_TABLES])
+
+
 # ------------------------------------------------------------- table sizes
 SIZE_SCHEMA = StructType([StructField("table_name", StringType()), StructField("size_bytes", LongType())])
 
@@ -431,14 +443,16 @@ def refresh_marts(spark: SparkSession, wh: Warehouse, root: str) -> DataFrame:
 
 
 # --------------------------------------------------------------- full run
-def run_full_etl(spark: SparkSession, raw_dir: str, root: str, as_of: dt.datetime) -> DataFrame:
+def run_full_etl(spark: SparkSession, raw_dir: str, root: str, as_of: dt.datetime,
+                 reader: Callable[[str, bool], DataFrame] | None = None) -> DataFrame:
     """Ingest, snapshot, build the order-grain star from the lake, load the warehouse.
 
     Each phase runs only after the one before succeeded (an exception stops
     the run).  Every phase replaces its tables, so a rerun after a stop
     at any phase gives the same tables with no appended duplicates.
+    ``reader`` replaces the reader of raw Parquet tables.
     """
-    ingest_sources(spark, raw_dir, root, as_of)
+    ingest_sources(spark, raw_dir, root, as_of, reader)
     stage_snapshot(spark, raw_dir, root, as_of)
     lake = Warehouse(spark, raw_dir, as_of, reader=stored_reader(spark, f"{root}/{LAKE}"))
     build_star_orders(spark, lake, root)

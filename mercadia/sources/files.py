@@ -22,8 +22,8 @@ CSV_OPTIONS = {
 CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
 # The reader hands an unquoted empty field over as its null marker and a
 # quoted empty field as empty text; a marker that cannot occur in text keeps
-# the two apart.
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
+# the two apart.  A line that does not fit the schema fails the read.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": "", "mode": "FAILFAST"}
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

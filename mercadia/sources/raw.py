@@ -8,6 +8,8 @@ and exact row index through the hidden ``_metadata`` column, so capturing the
 order costs no extra pass.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,3 +88,18 @@ def read_raw_csv(
     if with_position:
         cols.append(csv_position().alias(POS))
     return df.select(*cols)
+
+
+def csv_reader(
+    spark: SparkSession, root: str, file_names: dict[str, str] | None = None
+) -> Callable[[str, bool], DataFrame]:
+    """A reader of raw tables by name (and a flag for ``_pos``) over the CSV files in ``root``.
+
+    ``file_names`` maps table names to files not called ``<name>.csv``.
+    """
+    names = file_names or {}
+
+    def read(name: str, with_position: bool) -> DataFrame:
+        return read_raw_csv(spark, root, name, with_position, names.get(name))
+
+    return read

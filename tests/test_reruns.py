@@ -2,10 +2,13 @@
 
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from mercadia.functions.time import parse_time_text
 from mercadia.plans import jobs, quality, storage, warehouse
+from mercadia.plans.context import DEFAULT_AS_OF
+from mercadia.sources.raw import read_raw, read_raw_csv
 
 
 def test_reruns_use_the_current_tables(spark, data_root, tmp_path):
@@ -45,3 +48,29 @@ def test_integrity_reports_count_planted_orphans(spark):
                      "purchase_date_key": (0, True)}
     assert [r["count"] for r in quality.orphan_report(fact, *dims[:3]).collect()] == [2, 1, 2]
     assert quality.orphan_customer_count(fact, dims[0]).first()[0] == 2
+
+
+def test_a_failing_table_replaces_none(spark, data_root, tmp_path):
+    raw, root = f"{data_root}/sf0.001", str(tmp_path / "root")
+
+    def reader(name, with_position):
+        table = read_raw(spark, raw, name, with_position)
+        return table.withColumn("price", F.raise_error(F.lit("unreadable")).cast("decimal(10,2)")) if name == "order_items" else table
+
+    with pytest.raises(Exception, match="unreadable"):
+        warehouse.ingest_sources(spark, raw, root, DEFAULT_AS_OF, reader)
+    folder = f"{root}/{warehouse.OPERATIONAL}"
+    assert not any(storage.stored_exists(spark, folder, name) for name in warehouse.LOAD_ORDER)
+    warehouse.ingest_sources(spark, raw, root, DEFAULT_AS_OF)
+    assert all(storage.stored_exists(spark, folder, name) for name in warehouse.LOAD_ORDER)
+
+
+def test_csv_files_with_missing_or_unreadable_parts_fail(spark, tmp_path):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        read_raw_csv(spark, str(tmp_path), "order_payments")
+    # A line made up for this test: its value is no number.
+    (tmp_path / "order_payments.csv").write_text(
+        "order_id,payment_sequential,payment_type,payment_installments,payment_value\na,1,boleto,1,2.50\nb,x,boleto,1,2.50\n"
+    )
+    with pytest.raises(Exception, match="MALFORMED|FAILFAST"):
+        read_raw_csv(spark, str(tmp_path), "order_payments").collect()
