@@ -20,6 +20,7 @@ from mercadia.plans import (
     item_reports,
     marts,
     order_reports,
+    places,
     quality,
     runlog,
     star_orders,
@@ -361,6 +362,16 @@ def cohort_by_first_purchase(spark: SparkSession, raw_dir: str) -> DataFrame:
 cohort_retention = _item(item_reports.cohort_retention)
 
 
+def zip_directory(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Usual city, state and central position of every zip prefix."""
+    return places.zip_directory(read_raw(spark, raw_dir, "geolocation"))
+
+
+def shipping_lanes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Distance, freight, delivery time and lateness from seller state to customer state."""
+    return places.shipping_lanes(_w(spark, raw_dir).item_star, zip_directory(spark, raw_dir))
+
+
 def mv_monthly_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Store the item-grain monthly sales table and return the stored rows."""
     root = job_root(spark, raw_dir)
