@@ -22,6 +22,7 @@ from mercadia.plans import (
     order_reports,
     places,
     quality,
+    reconciliation,
     runlog,
     star_orders,
     storage,
@@ -372,6 +373,17 @@ def shipping_lanes(spark: SparkSession, raw_dir: str) -> DataFrame:
     return places.shipping_lanes(_w(spark, raw_dir).item_star, zip_directory(spark, raw_dir))
 
 
+def revenue_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Account for all sold value by outcome; store the lost items, with theirs, as ``quarantine/order_items``."""
+    w = _w(spark, raw_dir)
+    star = w.order_star
+    items = reconciliation.with_outcome(
+        ingest_order_items(spark, raw_dir), w.clean["orders"], star.dim_customers, star.dim_products, star.dim_sellers
+    )
+    storage.publish(items.where("outcome != 'loaded'"), f"{job_root(spark, raw_dir)}/quarantine", "order_items")
+    return reconciliation.revenue_reconciliation(items)
+
+
 def mv_monthly_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Store the item-grain monthly sales table and return the stored rows."""
     root = job_root(spark, raw_dir)
