@@ -30,8 +30,10 @@ WINDOW, STEP = 64, 32
 HIDDEN, EMBEDDING, SYMBOLS = 16, 8, 100
 SHORTEST_SECRET = 12
 
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+_MAIL_NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+_MAIL_HOST = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+# Starting only where digits start keeps a long run of digits from being read once per digit.
+_IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]+")
@@ -46,14 +48,31 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(doubled)) % 10 == 0
 
 
+def _emails(text: str) -> list[Span]:
+    """Email addresses: every host after an @, widened to the name before it, in one pass over the text."""
+    found: list[Span] = []
+    free = 0
+    for host in _MAIL_HOST.finditer(text):
+        start = host.start()
+        while start > free and text[start - 1] in _MAIL_NAME:
+            start -= 1
+        if start < host.start():
+            found.append(("email", start, host.end()))
+            free = host.end()
+    return found
+
+
+def _is_byte(digits: str) -> bool:
+    """Whether a number of any length is at most 255."""
+    return int(digits.lstrip("0")[:4] or 0) <= 255
+
+
 def fixed_spans(text: str) -> list[Span]:
     """Spans of the four fixed kinds, by kind and then start; ends are exclusive."""
-    found: list[Span] = []
-    if "@" in text:
-        found += [("email", m.start(), m.end()) for m in _EMAIL.finditer(text)]
+    found: list[Span] = _emails(text)
     if not _DIGITS.search(text):
         return found
-    found += [("ip", m.start(), m.end()) for m in _IP.finditer(text) if all(int(p) <= 255 for p in m[0].split("."))]
+    found += [("ip", m.start(), m.end()) for m in _IP.finditer(text) if all(map(_is_byte, m[0].split(".")))]
     for m in _CARD.finditer(text):
         digits = _NO_DIGIT.sub("", m[0])
         if 16 <= len(digits) <= 19 and luhn(digits):

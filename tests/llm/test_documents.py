@@ -174,3 +174,19 @@ def test_personal_data_rules_and_credentials(spark):
     ]
     assert [text[s["start"] : s["end"]] for s in found[1]["added"]] == [secret]
     assert all(not found[i]["fixed"] and not found[i]["added"] for i in (2, 3, 4, 5))
+
+
+def test_fixed_kinds_equal_plain_patterns():
+    email, ip = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    choose = random.Random(8)
+    for _ in range(20_000):
+        text = "".join(choose.choices("a1@._ é", weights=(4, 4, 3, 6, 1, 1, 1), k=choose.randint(0, 24)))
+        plain = [("email", *m.span()) for m in email.finditer(text)]
+        plain += [("ip", *m.span()) for m in ip.finditer(text) if all(int(p) <= 255 for p in m[0].split("."))]
+        assert [s for s in personal_data.fixed_spans(text) if s[0] in ("email", "ip")] == plain
+
+
+def test_very_long_runs_of_characters():
+    digits = "7" * 300_000
+    text = f"{digits}.1.1.1 {'x' * 300_000} @ {'0' * 5000}1.2.3.4 {'a' * 5000}@b.example.com"
+    assert [(kind, end - start) for kind, start, end in personal_data.fixed_spans(text)] == [("email", 5014), ("ip", 5007)]
