@@ -376,6 +376,7 @@ def scd2_merge(
     natural_key: str = "customer_id",
     surrogate_key: str = "customer_key",
     tracked: list[str] = SCD_TRACKED,
+    stamp: F.Column | None = None,
 ) -> DataFrame:
     """Merge ``snapshot`` (one row per natural key) into a versioned dimension.
 
@@ -384,9 +385,13 @@ def scd2_merge(
     version is added; unseen keys get a new current row; unchanged and
     absent keys keep their rows.  New rows get distinct surrogate keys above
     the old maximum.  Only current rows are compared, so a history of any
-    length is carried through unchanged.
+    length is carried through unchanged.  A stored dimension's
+    ``created_at`` and ``updated_at`` are set to ``stamp`` (default as_of) on
+    new and on changed rows.
     """
     ts = ts_literal(as_of)
+    stamp = ts if stamp is None else stamp
+    stamped = [c for c in ("created_at", "updated_at") if c in dimension.columns]
     cur = dimension.where(F.col("is_current"))
     old = dimension.where(~F.col("is_current"))
     # A marker column tells a matched snapshot row from a missing one, since
@@ -400,7 +405,8 @@ def scd2_merge(
         same = same & F.col(c).eqNullSafe(F.col(f"__new_{c}"))
     changed = F.coalesce(F.col("__in_snap"), F.lit(False)) & ~same
     kept_cur = joined.select(
-        *[F.col(c) for c in dimension.columns if c not in ("valid_to", "is_current")],
+        *[F.col(c) for c in dimension.columns if c not in ("valid_to", "is_current", "updated_at")],
+        *[F.when(changed, stamp).otherwise(F.col(c)).alias(c) for c in stamped if c == "updated_at"],
         F.when(changed, ts).otherwise(F.col("valid_to")).alias("valid_to"),
         F.when(changed, F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
     )
@@ -416,6 +422,7 @@ def scd2_merge(
         ts.alias("valid_from"),
         ts_literal(OPEN_END).alias("valid_to"),
         F.lit(True).alias("is_current"),
+        *[stamp.alias(c) for c in stamped],
     )
     cols = dimension.columns
     return old.select(*cols).unionByName(kept_cur.select(*cols)).unionByName(added.select(*cols))

@@ -128,6 +128,20 @@ def publish_many(frames: dict[str, DataFrame], root: str, max_parallel: int = 8)
     return {name: _switch(spark, root, name, path) for name, path in written.items()}
 
 
+def append(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Add the rows of ``df`` to the current snapshot of table ``name``; the stored table.
+
+    Nothing already stored is rewritten.  Files appear when the write job
+    commits, so a failed write adds no rows.
+    """
+    spark = df.sparkSession
+    if name in SORT_COLUMNS:
+        df = df.sortWithinPartitions(SORT_COLUMNS[name])
+    df.write.mode("append").parquet(table_location(spark, root, name))
+    spark.catalog.refreshTable(f"{database_name(root)}.{name}")
+    return stored(spark, root, name)
+
+
 def stored(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The current snapshot of stored table ``name`` under ``root``."""
     return spark.table(f"{database_name(root)}.{name}")

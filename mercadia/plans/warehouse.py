@@ -246,7 +246,7 @@ STAR_ITEM_TABLES = [
 ]
 
 
-def _audited(df: DataFrame, created_at: dt.datetime) -> DataFrame:
+def audited(df: DataFrame, created_at: dt.datetime) -> DataFrame:
     """Stamp the storing time on every row (``created_at``, ``updated_at``)."""
     ts = ts_literal(created_at)
     return df.withColumns({"created_at": ts, "updated_at": ts})
@@ -265,7 +265,7 @@ def build_star_items(spark: SparkSession, wh: Warehouse, root: str, as_of: dt.da
         stored.update(
             storage.publish_many(
                 {
-                    name: _audited(df, stamp).observe(observed[name], F.count(F.lit(1)).alias("n"))
+                    name: audited(df, stamp).observe(observed[name], F.count(F.lit(1)).alias("n"))
                     for name, df in frames.items()
                 },
                 out,
