@@ -83,10 +83,18 @@ def test_repeated_lines_go_but_the_first(spark):
         (8, "exactly those 30 characters ok"),
     ]
     cleaned = {r["doc_id"]: r for r in line_dedup.remove_repeated_lines(documents(spark, texts)).collect()}
-    assert {i: r["line_dedup"]["removed"] for i, r in cleaned.items()} == {1: [], 2: [1, 2], 3: [], 4: [], 5: [], 6: [1], 7: [0], 8: []}
-    assert cleaned[2]["text"] == "short" and cleaned[4]["text"] is None and cleaned[4]["line_dedup"]["n_lines"] == 0
+    assert {i: r["line_dedup"]["removed"] for i, r in cleaned.items()} == {1: [], 2: [0, 1, 2], 3: [], 4: [], 5: [], 6: [1], 7: [0], 8: []}
+    assert cleaned[2]["text"] == "" and cleaned[4]["text"] is None and cleaned[4]["line_dedup"]["n_lines"] == 0
     left = stages.remove_repeated_lines(spark, documents(spark, texts), "")
-    assert sorted(r["doc_id"] for r in left.collect()) == [1, 2, 3, 4, 5, 6, 8]
+    assert sorted(r["doc_id"] for r in left.collect()) == [1, 3, 4, 5, 6, 8]
+
+
+def test_copies_with_short_lines_leave_no_stub(spark):
+    text = "Haanth.\n\nA line that is long enough to be told apart from others.\n \r\nok"
+    rows = documents(spark, [(1, text), (2, text), (3, "ok\n\nown\n\nwords"), (4, "\n\n")])
+    assert {r["doc"]: r["places"] for r in line_dedup.repeated_lines(rows).collect()} == {2: [0, 2, 4], 3: [0]}
+    left = {r["doc_id"]: r["text"] for r in stages.remove_repeated_lines(spark, rows, "").collect()}
+    assert left == {1: text, 3: "\nown\n\nwords", 4: "\n\n"}
 
 
 def test_lines_within_two_edits_are_linked_in_large_groups(spark):
