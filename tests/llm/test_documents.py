@@ -7,6 +7,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from mercadia.llm import decontamination, fingerprints, language_id, line_dedup, ngram_join, personal_data, stages
@@ -97,12 +98,14 @@ def test_copies_with_short_lines_leave_no_stub(spark):
     assert left == {1: text, 3: "\nown\n\nwords", 4: "\n\n"}
 
 
-def test_lines_within_two_edits_are_linked_in_large_groups(spark):
-    line = prose(4, 20)
+@pytest.mark.parametrize(("words", "edits"), [(11, 2), (20, 5)])
+def test_lines_within_the_edits_are_linked_in_large_groups(spark, words, edits):
+    line = prose(4, words)
+    assert max(2, len(line) // 20) == edits
     choose, texts = random.Random(5), []
     for i in range(120):
         edited = list(line)
-        for _ in range(choose.randint(0, 4)):
+        for _ in range(choose.randint(0, 2 * edits)):
             edited[choose.randrange(len(edited))] = choose.choice("xyz")
         texts.append((i, "".join(edited)))
 
@@ -112,13 +115,44 @@ def test_lines_within_two_edits_are_linked_in_large_groups(spark):
     group = {i: i for i, _ in texts}
     for i, a in texts:
         for j, b in texts[:i]:
-            if group[i] != group[j] and differ(a, b) <= 2:
+            if group[i] != group[j] and differ(a, b) <= edits:
                 low, high = sorted((group[i], group[j]))
                 group = {k: low if g == high else g for k, g in group.items()}
     found = {r["doc"] for r in line_dedup.repeated_lines(documents(spark, texts)).collect()}
     assert found == {i for i, g in group.items() if i != g}
 
 
+def test_long_lines_with_a_changed_word_are_linked(spark):
+    texts = []
+    for i, words in enumerate([12, 16, 20, 22, 60, 300, 2000]):
+        line = prose(50 + i, words)
+        middle = line.index(" ", len(line) // 2)
+        texts += [(2 * i, line), (2 * i + 1, f"{line[:middle]} new{line[middle:]}" if words > 16 else f"{line[:middle]}x{line[middle:]}")]
+    texts += [(90, "ab" * 400), (91, "ab" * 398)]
+    found = {r["doc"] for r in line_dedup.repeated_lines(documents(spark, texts)).collect()}
+    assert found == {1, 3, 5, 7, 9, 11, 13, 91}
+
+
+def test_edit_distance_equals_the_full_table():
+    choose, left, right, expected = random.Random(8), [], [], []
+    for i in range(150):
+        a = prose(i, choose.randint(12, 45), "abc")
+        b = list(a)
+        for _ in range(choose.randint(0, len(a) // 10)):
+            at = choose.randrange(len(b))
+            b[at : at + choose.randint(0, 1)] = choose.choice(["", "a", "b", "x"])
+        row = list(range(len(b) + 1))
+        for x in a:
+            above, row = row, [row[0] + 1]
+            for j, y in enumerate(b):
+                row.append(min(above[j] + (x != y), above[j + 1] + 1, row[j] + 1))
+        expected.append(row[-1] <= max(2, max(len(a), len(b)) // 20))
+        left.append(np.array([ord(x) for x in a], np.uint32))
+        right.append(np.array([ord(x) for x in b], np.uint32))
+    assert 20 < sum(expected) < 130
+    assert line_dedup.within_edits(left, right).tolist() == expected
+
+
 def test_benchmark_windows_equal_brute_force(spark):
     item = [prose(20, 14, "abc"), "Only FOUR words, here", None, "", prose(21, 12, "abc")]
     benchmark = spark.createDataFrame([(i, t) for i, t in enumerate(item)] + [(None, "x y"), (0, item[0])], "item_id long, text string")
