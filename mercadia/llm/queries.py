@@ -16,6 +16,7 @@ from mercadia.llm import (
     line_dedup,
     mixing,
     ngram_join,
+    packing,
     personal_data,
     warc,
 )
@@ -85,3 +86,11 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(joined(F.col("fixed")), 256).alias("base_sha256"),
         joined(F.concat("fixed", "added")).alias("spans"),
     )
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The training sequence and place of every piece of every document."""
+    pieces = packing.pack_documents(_table(spark, folder, "documents"))
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
