@@ -4,7 +4,7 @@ Most reports read the same cleaned tables and stars.  :class:`Warehouse`
 builds each frame once per session and raw folder and persists the stars,
 so a batch of reports scans and joins the raw data once.  Persisted frames
 are recomputed from their lineage if an executor is lost; surrogate keys
-depend only on the data, so a recomputed partition gets the same keys.
+stand in checkpoints, so a recomputed partition gets the same keys.
 """
 
 import datetime as dt
@@ -39,11 +39,19 @@ class Warehouse:
         raw_dir: str,
         as_of: dt.datetime = DEFAULT_AS_OF,
         reader: Callable[[str, bool], DataFrame] | None = None,
+        state: str | None = None,
     ):
         self.spark = spark
         self.raw_dir = raw_dir
         self.as_of = as_of
         self._reader = reader
+        if state is not None:
+            self.state = state
+
+    @cached_property
+    def state(self) -> str:
+        """State of the raw files; tables stored from another state are out of date.  Empty for other readers."""
+        return state_of_files(self.spark, self.raw_dir) if self._reader is None else ""
 
     @classmethod
     def from_csv(
@@ -125,16 +133,16 @@ class Warehouse:
         return dim_geolocation(self.raw("geolocation", with_position=False)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-_WAREHOUSES: dict[tuple[int, str], tuple[tuple, Warehouse]] = {}
+_WAREHOUSES: dict[tuple[int, str], Warehouse] = {}
 
 
-def _state_of_files(spark: SparkSession, raw_dir: str) -> tuple:
+def state_of_files(spark: SparkSession, raw_dir: str) -> str:
     """Changes whenever a raw table's file is added, removed, resized or rewritten."""
     tables = f"{raw_dir.rstrip('/')}/{{{','.join(sorted(RAW_SCHEMAS))}}}.parquet"
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(tables)
     # Only the listing is read, not the files.
     row = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return tuple(row)
+    return f"-{row[0]}-{(row[1] or 0) % (1 << 64):016x}"
 
 
 def warehouse(spark: SparkSession, raw_dir: str) -> Warehouse:
@@ -143,10 +151,10 @@ def warehouse(spark: SparkSession, raw_dir: str) -> Warehouse:
     When a raw table has changed since the last call, the frames built from
     the old data are released and a new warehouse takes their place.
     """
-    key = (id(spark), raw_dir)
-    state = _state_of_files(spark, raw_dir)
-    if key not in _WAREHOUSES or _WAREHOUSES[key][0] != state:
-        if key in _WAREHOUSES:
-            _WAREHOUSES[key][1].release()
-        _WAREHOUSES[key] = (state, Warehouse(spark, raw_dir))
-    return _WAREHOUSES[key][1]
+    key, state = (id(spark), raw_dir), state_of_files(spark, raw_dir)
+    known = _WAREHOUSES.get(key)
+    if known is None or known.state != state:
+        if known is not None:
+            known.release()
+        _WAREHOUSES[key] = Warehouse(spark, raw_dir, state=state)
+    return _WAREHOUSES[key]

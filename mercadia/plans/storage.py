@@ -18,6 +18,7 @@ import re
 import tempfile
 import time
 import uuid
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,11 +66,12 @@ def _ensure_database(spark: SparkSession, root: str) -> str:
 SORT_COLUMNS = {"fct_orders": "purchase_date_key", "fct_order_items": "purchase_date_key"}
 
 
-# Empty file in the folder of every snapshot that a table name has pointed at.
-_PUBLISHED = "_PUBLISHED"
+# Empty file in the folder of every snapshot that a table name has pointed at.  Its name goes on
+# with the state of the sources that the table was built from, if the job told it.
+PUBLISHED = "_PUBLISHED"
 
 
-def _file_system(spark: SparkSession, path: str) -> tuple:
+def file_system(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system of ``path`` and the path as it takes it."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
@@ -89,9 +91,9 @@ def _write_snapshot(df: DataFrame, root: str, name: str) -> str:
     return path
 
 
-def _switch(spark: SparkSession, root: str, name: str, path: str) -> DataFrame:
+def _switch(spark: SparkSession, root: str, name: str, path: str, source: str) -> DataFrame:
     """Point table ``name`` at a written snapshot; the stored table."""
-    files, marker = _file_system(spark, f"{path}/{_PUBLISHED}")
+    files, marker = file_system(spark, f"{path}/{PUBLISHED}{source}")
     files.create(marker).close()
     table = f"{_ensure_database(spark, root)}.{name}"
     if spark.catalog.tableExists(table):
@@ -102,15 +104,18 @@ def _switch(spark: SparkSession, root: str, name: str, path: str) -> DataFrame:
     return spark.table(table)
 
 
-def publish(df: DataFrame, root: str, name: str) -> DataFrame:
+def publish(df: DataFrame, root: str, name: str, source: str = "") -> DataFrame:
     """Write ``df`` as a new snapshot of table ``name`` and point the name at it.
 
+    ``source`` names the state of the sources (see :func:`built_from`).
     Returns the stored table as a frame read back from storage.
     """
-    return _switch(df.sparkSession, root, name, _write_snapshot(df, root, name))
+    return _switch(df.sparkSession, root, name, _write_snapshot(df, root, name), source)
 
 
-def publish_many(frames: dict[str, DataFrame], root: str, max_parallel: int = 8) -> dict[str, DataFrame]:
+def publish_many(
+    frames: dict[str, DataFrame], root: str, source: str = "", max_parallel: int = 8
+) -> dict[str, DataFrame]:
     """Publish independent tables at the same time; name -> stored frame.
 
     Each table is its own Spark job, submitted from its own driver thread,
@@ -125,7 +130,7 @@ def publish_many(frames: dict[str, DataFrame], root: str, max_parallel: int = 8)
     with ThreadPoolExecutor(max_workers=min(max_parallel, len(frames))) as pool:
         futures = {name: pool.submit(_write_snapshot, df, root, name) for name, df in frames.items()}
         written = {name: f.result() for name, f in futures.items()}
-    return {name: _switch(spark, root, name, path) for name, path in written.items()}
+    return {name: _switch(spark, root, name, path, source) for name, path in written.items()}
 
 
 def append(df: DataFrame, root: str, name: str) -> DataFrame:
@@ -147,11 +152,20 @@ def stored(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.table(f"{database_name(root)}.{name}")
 
 
-def _snapshots(spark: SparkSession, root: str, name: str) -> list[str]:
-    """Published snapshots of a table, oldest first."""
-    files, markers = _file_system(spark, f"{root}/{name}/snapshot=*/{_PUBLISHED}")
-    found = files.globStatus(markers) or []
-    return sorted(str(f.getPath().getParent()) for f in found)
+def _snapshots(spark: SparkSession, root: str, name: str) -> list[tuple[str, str]]:
+    """Folder and source state of the published snapshots of a table, oldest first."""
+    files, markers = file_system(spark, f"{root}/{name}/snapshot=*/{PUBLISHED}*")
+    found = [f.getPath() for f in files.globStatus(markers) or []]
+    return sorted((str(path.getParent()), path.getName().removeprefix(PUBLISHED)) for path in found)
+
+
+def built_from(spark: SparkSession, root: str, names: Sequence[str], source: str) -> bool:
+    """Whether all these tables are stored under ``root`` and were last built from this state of the sources."""
+    for name in names:
+        found = _snapshots(spark, root, name)
+        if not found or found[-1][1] != source or not stored_exists(spark, root, name):
+            return False
+    return True
 
 
 def stored_exists(spark: SparkSession, root: str, name: str) -> bool:
@@ -166,7 +180,7 @@ def stored_exists(spark: SparkSession, root: str, name: str) -> bool:
     found = _snapshots(spark, root, name)
     if found:
         _ensure_database(spark, root)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{found[-1]}'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{found[-1][0]}'")
     return bool(found)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from mercadia.plans import marts, quality, storage
-from mercadia.plans.context import Warehouse
+from mercadia.plans.context import Warehouse, state_of_files
 from mercadia.functions.time import ts_literal
 from mercadia.plans.ingest import ingest_table
 from mercadia.plans.star_items import (
@@ -109,6 +109,7 @@ def ingest_sources(spark: SparkSession, raw_dir: str, root: str, as_of: dt.datet
     table.  ``reader`` replaces the reader of raw Parquet tables, as in
     :class:`~mercadia.plans.context.Warehouse`.
     """
+    state = state_of_files(spark, raw_dir) if reader is None else ""
     if reader is None:
         raws = {name: read_raw(spark, raw_dir, name, with_position=name in _ORDERED_SOURCES) for name in SOURCE_TABLES}
     else:
@@ -127,7 +128,7 @@ def ingest_sources(spark: SparkSession, raw_dir: str, root: str, as_of: dt.datet
         )
         frames[name] = ingest_table(name, raw, as_of).drop(POS).observe(load_obs, F.count(F.lit(1)).alias("n"))
         observed[name] = (rules, read_obs, load_obs)
-    storage.publish_many(frames, out_root)
+    storage.publish_many(frames, out_root, state)
     report = []
     for name in SOURCE_TABLES:
         rules, read_obs, load_obs = observed[name]
@@ -143,8 +144,8 @@ def ingest_sources(spark: SparkSession, raw_dir: str, root: str, as_of: dt.datet
 
 
 def ensure_operational(spark: SparkSession, raw_dir: str, root: str, as_of: dt.datetime) -> None:
-    """Run :func:`ingest_sources` unless its tables are already stored."""
-    if not all(storage.stored_exists(spark, f"{root}/{OPERATIONAL}", n) for n in SOURCE_TABLES):
+    """Run :func:`ingest_sources` unless its tables are already stored from the raw files as they are now."""
+    if not storage.built_from(spark, f"{root}/{OPERATIONAL}", SOURCE_TABLES, state_of_files(spark, raw_dir)):
         ingest_sources(spark, raw_dir, root, as_of)
 
 
@@ -158,8 +159,13 @@ SNAPSHOT_SCHEMA = StructType(
 
 
 def stage_snapshot(spark: SparkSession, raw_dir: str, root: str, as_of: dt.datetime) -> DataFrame:
-    """Snapshot the nine typed tables into the lake; report rows and size."""
+    """Snapshot the nine typed tables of the current raw files into the lake; report rows and size."""
     ensure_operational(spark, raw_dir, root, as_of)
+    return snapshot_operational(spark, root)
+
+
+def snapshot_operational(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot the stored typed tables into the lake; report rows and size."""
     observed = {name: Observation(f"lake_{name}") for name in SOURCE_TABLES}
     frames = {
         name: storage.stored(spark, f"{root}/{OPERATIONAL}", name).observe(obs, F.count(F.lit(1)).alias("n"))
@@ -206,7 +212,7 @@ def build_star_orders(spark: SparkSession, wh: Warehouse, root: str) -> DataFram
     }
     observed = {name: Observation(f"star_{name}") for name in dims}
     stored = storage.publish_many(
-        {name: df.observe(observed[name], F.count(F.lit(1)).alias("n")) for name, df in dims.items()}, out
+        {name: df.observe(observed[name], F.count(F.lit(1)).alias("n")) for name, df in dims.items()}, out, wh.state
     )
     counts.update({name: obs.get["n"] for name, obs in observed.items()})
     fact = fct_orders(
@@ -220,15 +226,15 @@ def build_star_orders(spark: SparkSession, wh: Warehouse, root: str) -> DataFram
         stored["dim_date"],
     )
     obs = Observation("star_fct_orders")
-    storage.publish(fact.observe(obs, F.count(F.lit(1)).alias("n")), out, "fct_orders")
+    storage.publish(fact.observe(obs, F.count(F.lit(1)).alias("n")), out, "fct_orders", wh.state)
     counts["fct_orders"] = obs.get["n"]
     return _manifest(spark, [(n, counts[n]) for n in STAR_ORDER_TABLES], COUNT_SCHEMA)
 
 
 def stored_order_star(spark: SparkSession, wh: Warehouse, root: str):
-    """The stored order-grain star (built first when missing)."""
+    """The stored order-grain star (built first when missing or out of date)."""
     out = f"{root}/{STAR_ORDERS}"
-    if not all(storage.stored_exists(spark, out, n) for n in STAR_ORDER_TABLES):
+    if not storage.built_from(spark, out, STAR_ORDER_TABLES, wh.state):
         build_star_orders(spark, wh, root)
     return OrderStar(*[storage.stored(spark, out, n) for n in STAR_ORDER_TABLES])
 
@@ -269,6 +275,7 @@ def build_star_items(spark: SparkSession, wh: Warehouse, root: str, as_of: dt.da
                     for name, df in frames.items()
                 },
                 out,
+                wh.state,
             )
         )
         counts.update({name: obs.get["n"] for name, obs in observed.items()})
@@ -296,9 +303,9 @@ def build_star_items(spark: SparkSession, wh: Warehouse, root: str, as_of: dt.da
 
 
 def stored_item_tables(spark: SparkSession, wh: Warehouse, root: str, as_of: dt.datetime) -> dict[str, DataFrame]:
-    """The stored item-grain tables (built first when missing)."""
+    """The stored item-grain tables (built first when missing or out of date)."""
     out = f"{root}/{STAR_ITEMS}"
-    if not all(storage.stored_exists(spark, out, n) for n in STAR_ITEM_TABLES):
+    if not storage.built_from(spark, out, STAR_ITEM_TABLES, wh.state):
         build_star_items(spark, wh, root, as_of)
     return {n: storage.stored(spark, out, n) for n in STAR_ITEM_TABLES}
 
@@ -452,9 +459,10 @@ def run_full_etl(spark: SparkSession, raw_dir: str, root: str, as_of: dt.datetim
     at any phase gives the same tables with no appended duplicates.
     ``reader`` replaces the reader of raw Parquet tables.
     """
+    state = state_of_files(spark, raw_dir) if reader is None else ""
     ingest_sources(spark, raw_dir, root, as_of, reader)
-    stage_snapshot(spark, raw_dir, root, as_of)
-    lake = Warehouse(spark, raw_dir, as_of, reader=stored_reader(spark, f"{root}/{LAKE}"))
+    snapshot_operational(spark, root)
+    lake = Warehouse(spark, raw_dir, as_of, reader=stored_reader(spark, f"{root}/{LAKE}"), state=state)
     build_star_orders(spark, lake, root)
     loaded = load_warehouse(spark, lake, root)
     return loaded.select("table_name", F.col("rows_loaded").alias("rows"))

@@ -1,5 +1,6 @@
 """Jobs and reports follow changes of their raw tables; stored tables outlast a session's catalog."""
 
+import os
 import shutil
 
 import pytest
@@ -11,9 +12,18 @@ from mercadia.plans.context import DEFAULT_AS_OF
 from mercadia.sources.raw import read_raw, read_raw_csv
 
 
+def counts_of_stored(spark, raw):
+    """Rows of the lake and of the item-grain warehouse, stored when first asked for."""
+    lake = {r.table_name: r.rows for r in jobs.stage_snapshot(spark, raw).collect()}
+    return lake | {r.tabla: r.registros for r in jobs.row_counts(spark, raw).collect()}
+
+
 def test_reruns_use_the_current_tables(spark, data_root, tmp_path):
     raw = str(tmp_path / "raw")
-    shutil.copytree(f"{data_root}/sf0.001", raw)
+    (tmp_path / "raw").mkdir()
+    for table in os.scandir(f"{data_root}/sf0.001"):
+        shutil.copyfile(table.path, f"{raw}/{table.name}")
+    stored = counts_of_stored(spark, raw)
     before = {r[0]: r[1] for r in jobs.build_star_orders(spark, raw).collect()}
     months = jobs.mv_sales_by_month(spark, raw).count()
     orders = spark.read.parquet(f"{raw}/order_headers.parquet").limit(40).toPandas()
@@ -24,6 +34,10 @@ def test_reruns_use_the_current_tables(spark, data_root, tmp_path):
     after = {r[0]: r[1] for r in jobs.build_star_orders(spark, raw).collect()}
     assert after["fct_orders"] <= 40 < before["fct_orders"]
     assert jobs.mv_sales_by_month(spark, raw).count() < months
+    later = counts_of_stored(spark, raw)
+    assert later["order_headers"] == 40 < stored["order_headers"]
+    assert later["fct_orders"] == jobs.fct_order_items(spark, raw).count() < stored["fct_orders"]
+    assert {r.table_name: r.rows for r in jobs.load_warehouse(spark, raw).selectExpr("table_name", "rows_loaded AS rows").collect()} == after
 
     # A later application knows the files, but its catalog is empty.
     root = f"{jobs.job_root(spark, raw)}/{warehouse.STAR_ORDERS}"
