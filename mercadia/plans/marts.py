@@ -251,6 +251,11 @@ def mv_customer_recurrence(fact: DataFrame) -> DataFrame:
             round_half_up(F.sum("review_score"), F.count("review_score"), 12).alias("mean_review"),
         )
     )
+    return recurrence_segments(per_customer)
+
+
+def recurrence_segments(per_customer: DataFrame) -> DataFrame:
+    """Customers per order-count segment, from ``order_count, total_spent, mean_value, mean_review`` of each."""
     return (
         per_customer.withColumn("customer_segment", _recurrence_segment(F.col("order_count")))
         .groupBy("customer_segment")
@@ -268,9 +273,8 @@ def mv_customer_recurrence(fact: DataFrame) -> DataFrame:
 def mv_executive_dashboard(fact: DataFrame) -> DataFrame:
     """Six headline KPIs as (metric_name, metric_value, metric_type) text rows.
 
-    One scan of the fact computes every figure with conditional aggregates;
-    the single result row is then unpivoted.  Numbers are rounded half away
-    from zero and printed in full (never masked).
+    One scan of the fact computes every figure with conditional aggregates.
+    Numbers are rounded half away from zero and printed in full (never masked).
     """
     status = F.lower(F.col("order_status"))
     valid = status.isNotNull() & ~status.isin(*EXCLUDED_STATUSES)
@@ -287,6 +291,11 @@ def mv_executive_dashboard(fact: DataFrame) -> DataFrame:
         F.count_if(delivered).alias("delivered_n"),
         F.count_if(delivered & F.col("is_delayed")).alias("late_n"),
     )
+    return dashboard_rows(one)
+
+
+def dashboard_rows(one: DataFrame) -> DataFrame:
+    """The dashboard's text rows from one row of counts and sums."""
     rows = one.select(
         F.col("orders").cast("string").alias("total_orders"),
         money_text(round_half_up(F.coalesce(F.col("revenue"), F.lit(0)), F.lit(1), 2)).alias("total_revenue"),
