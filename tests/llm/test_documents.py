@@ -90,6 +90,24 @@ def test_repeated_lines_go_but_the_first(spark):
     assert sorted(r["doc_id"] for r in left.collect()) == [1, 3, 4, 5, 6, 8]
 
 
+def test_rows_that_share_an_id_keep_their_own_text(spark, tmp_path):
+    texts = [(1, "A\nunique"), (1, "other\nA"), (None, "A\nno id"), (None, "A"), (1, "other\nA")]
+    found = line_dedup.remove_repeated_lines(documents(spark, texts)).collect()
+    assert sorted(r["text"] for r in found if r["doc_id"] is None) == ["A\nno id", ""] or sorted(
+        r["text"] for r in found if r["doc_id"] is None
+    ) == ["A", "no id"]
+    kept = [r["text"] for r in found if r["doc_id"] == 1]
+    assert sorted(kept) == ["other", "other", "unique"]
+
+    long = prose(5, 60)
+    rows = documents(spark, [(1, prose(1, 50)), (1, prose(2, 50)), (None, long), (7, long + " more"), (None, prose(3, 50)), (9, None), (9, "... 1")])
+    stayed = stages.keep_one_of_near_duplicates(spark, rows, "").select("doc_id", "text").collect()
+    assert sorted(str(r["text"]) for r in stayed) == sorted([prose(1, 50), prose(2, 50), long, prose(3, 50), "None", "... 1"])
+    spark.createDataFrame([(1, prose(2, 50))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = stages.drop_contaminated(spark, rows, str(tmp_path)).collect()
+    assert len(clean) == 6 and prose(2, 50) not in {r["text"] for r in clean}
+
+
 def test_copies_with_short_lines_leave_no_stub(spark):
     text = "Haanth.\n\nA line that is long enough to be told apart from others.\n \r\nok"
     rows = documents(spark, [(1, text), (2, text), (3, "ok\n\nown\n\nwords"), (4, "\n\n")])
