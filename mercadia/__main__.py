@@ -1,9 +1,10 @@
 """Run one job or report from the command line and print its rows.
 
-    python -m mercadia <name> <raw_dir> [--rows N]
+    python -m mercadia <name> <raw_dir> [--rows N] [--skip PHASE ...]
 
 ``name`` is any function of ``mercadia.plans.jobs`` taking (spark, raw_dir),
-for example ``run_full_etl`` or ``mv_sales_by_month``.  The session takes
+for example ``run_full_etl`` or ``mv_sales_by_month``.  ``--skip`` leaves out
+phases of ``run_full_etl``.  The session takes
 its master and settings from ``spark-submit`` or the environment.
 """
 
@@ -32,9 +33,14 @@ def main() -> None:
     parser.add_argument("name", choices=_runnable())
     parser.add_argument("raw_dir")
     parser.add_argument("--rows", type=int, default=50, help="rows to print")
+    parser.add_argument("--skip", nargs="*", default=[], choices=["staging", "transformation", "dwh_load"],
+                        help="phases of run_full_etl to leave out")
     args = parser.parse_args()
+    if args.skip and args.name != "run_full_etl":
+        parser.error("--skip is for run_full_etl")
     spark = create_session()
-    getattr(jobs, args.name)(spark, args.raw_dir).show(args.rows, truncate=False)
+    phases = {f"run_{phase}": False for phase in args.skip}
+    getattr(jobs, args.name)(spark, args.raw_dir, **phases).show(args.rows, truncate=False)
 
 
 if __name__ == "__main__":

@@ -11,6 +11,7 @@ that store tables write them under :func:`job_root`.
 
 import datetime as dt
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from mercadia.plans import (
     views,
     warehouse,
 )
+from mercadia.plans import column_profile as columns
 from mercadia.plans.context import DEFAULT_AS_OF, warehouse as shared_warehouse
 from mercadia.sources.files import read_csv, write_csv
 from mercadia.sources.raw import POS, csv_reader, read_raw
@@ -279,9 +281,12 @@ def refresh_marts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return warehouse.refresh_marts(spark, _w(spark, raw_dir), job_root(spark, raw_dir))
 
 
-def run_full_etl(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Ingest, snapshot, build and load; rows per loaded warehouse table."""
-    return warehouse.run_full_etl(spark, raw_dir, job_root(spark, raw_dir), DEFAULT_AS_OF)
+def run_full_etl(spark: SparkSession, raw_dir: str, run_staging: bool = True, run_transformation: bool = True,
+                 run_dwh_load: bool = True) -> DataFrame:
+    """Ingest, snapshot, build the star and load the warehouse, or only chosen phases; rows per loaded table."""
+    return warehouse.run_full_etl(
+        spark, raw_dir, job_root(spark, raw_dir), DEFAULT_AS_OF, None, run_staging, run_transformation, run_dwh_load
+    )
 
 
 def etl_from_csv(spark: SparkSession, csv_dir: str, file_names: dict[str, str] | None = None) -> DataFrame:
@@ -499,6 +504,12 @@ def table_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.table_profile(spark, raws)
 
 
+def column_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Missing and distinct values, range, median and most frequent value of every raw column."""
+    profiles = [columns.column_profile(read_raw(spark, raw_dir, name), name) for name in SOURCE_TABLES]
+    return reduce(DataFrame.unionByName, profiles)
+
+
 # ----------------------------------------------------------------- run log
 def load_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Latest ten runs with their duration in minutes."""

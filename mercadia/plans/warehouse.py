@@ -12,6 +12,7 @@ import datetime as dt
 import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -450,24 +451,64 @@ def refresh_marts(spark: SparkSession, wh: Warehouse, root: str) -> DataFrame:
 
 
 # --------------------------------------------------------------- full run
-def run_full_etl(spark: SparkSession, raw_dir: str, root: str, as_of: dt.datetime,
-                 reader: Callable[[str, bool], DataFrame] | None = None) -> DataFrame:
-    """Ingest, snapshot, build the order-grain star from the lake, load the warehouse.
+def run_full_etl(
+    spark: SparkSession,
+    raw_dir: str,
+    root: str,
+    as_of: dt.datetime,
+    reader: Callable[[str, bool], DataFrame] | None = None,
+    run_staging: bool = True,
+    run_transformation: bool = True,
+    run_dwh_load: bool = True,
+) -> DataFrame:
+    """Ingest, snapshot, build the order-grain star from the lake, load the warehouse; rows per loaded table.
 
     Each phase runs only after the one before succeeded (an exception stops
     the run).  Every phase replaces its tables, so a rerun after a stop
     at any phase gives the same tables with no appended duplicates.
     ``reader`` replaces the reader of raw Parquet tables.
+
+    A phase that is switched off, or lacks one that it needs, is skipped and
+    leaves its stored tables as they were: the transformation needs the
+    staging, and the warehouse load both.
     """
     state = state_of_files(spark, raw_dir) if reader is None else ""
     ingest_sources(spark, raw_dir, root, as_of, reader)
-    snapshot_operational(spark, root)
+    if run_staging:
+        snapshot_operational(spark, root)
+    if run_transformation and not run_staging:
+        log.warning("transformation skipped: it needs the staging")
+    transformed = run_transformation and run_staging
     lake = Warehouse(spark, raw_dir, as_of, reader=stored_reader(spark, f"{root}/{LAKE}"), state=state)
-    build_star_orders(spark, lake, root)
+    if transformed:
+        build_star_orders(spark, lake, root)
+    if run_dwh_load and not transformed:
+        log.warning("warehouse load skipped: it needs the staging and the transformation")
+    if not (run_dwh_load and transformed):
+        return _manifest(spark, [], COUNT_SCHEMA)
     loaded = load_warehouse(spark, lake, root)
     return loaded.select("table_name", F.col("rows_loaded").alias("rows"))
 
 
+def stored_rows(spark: SparkSession, root: str) -> DataFrame:
+    """``layer, table_name, rows`` of every table that full runs store."""
+    layers = {
+        "operational": (OPERATIONAL, SOURCE_TABLES),
+        "lake": (LAKE, SOURCE_TABLES),
+        "star": (STAR_ORDERS, STAR_ORDER_TABLES),
+        "warehouse": (SERVING, STAR_ORDER_TABLES),
+    }
+    counts = [
+        storage.stored(spark, f"{root}/{folder}", name).agg(
+            F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows")
+        )
+        for layer, (folder, names) in layers.items()
+        for name in names
+        if storage.stored_exists(spark, f"{root}/{folder}", name)
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
 __all__ = [
     "ingest_sources",
     "stage_snapshot",
