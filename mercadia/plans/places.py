@@ -16,7 +16,7 @@ _CELLS = 1000
 
 
 @F.pandas_udf(StringType())
-def _plain_city(names: pd.Series) -> pd.Series:
+def plain_city(names: pd.Series) -> pd.Series:
     """City names in lower case, without accents or outer white space."""
 
     def plain(name: str) -> str:
@@ -26,7 +26,7 @@ def _plain_city(names: pd.Series) -> pd.Series:
 
 
 @F.pandas_udf(StringType())
-def _plain_state(names: pd.Series) -> pd.Series:
+def plain_state(names: pd.Series) -> pd.Series:
     """State codes in upper case, composed, without outer white space."""
     return names.map(lambda name: unicodedata.normalize("NFC", name.upper()).strip(), na_action="ignore")
 
@@ -71,7 +71,7 @@ def zip_directory(geolocation: DataFrame) -> DataFrame:
     zips = spellings.groupBy(key).agg(F.sum("points").alias("points"))
     names = (
         spellings.where("geolocation_city IS NOT NULL AND geolocation_state IS NOT NULL")
-        .select(key, "n", _plain_state("geolocation_state").alias("state"), _plain_city("geolocation_city").alias("city"))
+        .select(key, "n", plain_state("geolocation_state").alias("state"), plain_city("geolocation_city").alias("city"))
         .groupBy(key, "state", "city")
         .agg(F.sum("n").alias("n"))
         .groupBy(key)
