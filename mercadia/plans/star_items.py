@@ -323,7 +323,6 @@ def fct_sales_monthly(fact: DataFrame, products: DataFrame) -> DataFrame:
         .select("product_key", "product_id", "year", "month", "total_quantity", "total_revenue", "total_freight",
                 "avg_price", "num_orders")
     )
-    # Aggregated rows of a materialised fact: cheap to read twice.
     return with_dense_key(summary, "sales_monthly_key")
 
 

@@ -78,8 +78,6 @@ def dim_products(clean_products: DataFrame, translation: DataFrame) -> DataFrame
         volume.alias("product_volume_cm3"),
         size_class(F.col("product_weight_g")).alias("product_size"),
     )
-    # Products and sellers are small next to orders: numbering them reads the
-    # cleaned rows twice instead of checkpointing them.
     return with_dense_key(df, "product_key")
 
 
