@@ -35,8 +35,11 @@ CLOSED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
     "th": {"td", "th"}, "option": {"option"},
 }
+# Quotes enclose a value only right after its equals sign.  Attributes are read once, without going back.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S
+    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>]*+))*+)(?:>|\Z)",
+    re.S,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _WORD = re.compile(r"[a-z]+")
@@ -65,6 +68,8 @@ def parse(page: str) -> Node:
     stack, parts = [root], []
     place, links, linked = 0, 0, 0
     end = len(page)
+    # After the last of these no tag or comment can come, only text.
+    last = max(page.rfind(">"), page.rfind("<!--"))
 
     def flush() -> None:
         nonlocal linked
@@ -77,7 +82,7 @@ def parse(page: str) -> Node:
         linked = 0
 
     while place < end:
-        found = _TOKEN.search(page, place)
+        found = _TOKEN.search(page, place) if place <= last else None
         piece = page[place : found.start() if found else end]
         if piece:
             parts.append(piece)

@@ -5,6 +5,7 @@ All pages, turns and documents here are made up for the tests.
 
 import hashlib
 import math
+import time
 
 import pytest
 
@@ -130,3 +131,17 @@ def test_weights_reach_a_target_entropy(spark):
 
 
     assert -sum(w * math.log(w) for w in found) == pytest.approx(0.8, abs=1e-3)
+
+
+def blocks(page):
+    return [node.text for node, _ in html_extraction.ordered(html_extraction.parse(page)) if node.tag == "#"]
+
+
+def test_odd_tags_are_read_once():
+    assert blocks("<p>one <a href=x title=don't>two</a> three</p><p title='a > b' class=\"c\">four</p>") == ["one two three", "four"]
+    assert blocks('<p "odd">five</p> 1 <b and no end') == ["five", "1 <b and no end"]
+    assert blocks("six<!-- > never ends") == ["six"]
+    start = time.process_time()
+    for unclosed in ("<a ", "<a title=\"", "<a title='>", "<p x=", "< "):
+        html_extraction.parse("<p>" + unclosed * 100_000)
+    assert time.process_time() - start < 20
