@@ -18,7 +18,7 @@ import html
 import math
 import random
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -51,7 +51,7 @@ class Node:
 
     __slots__ = ("tag", "names", "children", "text", "linked", "label", "belief")
 
-    def __init__(self, tag: str, names: list[str] = ()):  # type: ignore[assignment]
+    def __init__(self, tag: str, names: Sequence[str] = ()):
         self.tag, self.names = tag, names
         self.children: list[Node] = []
         self.text, self.linked, self.label, self.belief = "", 0, 0, 0.0
