@@ -236,6 +236,58 @@ def test_personal_data_rules_and_credentials(spark):
     assert all(not found[i]["fixed"] and not found[i]["added"] for i in (2, 3, 4, 5))
 
 
+def test_credentials_and_phone_numbers_without_fixed_form():
+    # Made up for the test, as are all values here.
+    texts = {
+        "password=hunter2go": ["hunter2go"],
+        "api_key=AbCdEfGhIjKlMnOpQrStUvWx": ["AbCdEfGhIjKlMnOpQrStUvWx"],
+        "please call (030) 1234 5678 today": ["(030) 1234 5678"],
+        "see https://www.site.com/articles/2024-05-17-how-to-bake-bread today": [],
+        "the key to success is no secret: work hard, and keep the password to yourself": [],
+        "": [],
+    }
+    tagger = personal_data.trained_tagger()
+    for text, spans in zip(texts, personal_data.network_spans(list(texts), tagger), strict=True):
+        assert [text[a:b] for _, a, b in personal_data._added(text, spans, personal_data.fixed_spans(text))] == texts[text]
+
+
+def test_personal_data_in_held_out_text():
+    sentences, tagger = personal_data.Sentences(99), personal_data.trained_tagger()
+    passages = [sentences.passage(800) for _ in range(200)]
+    hits, given, wrong, found = 0, 0, 0, 0
+    for (text, labels), spans in zip(passages, personal_data.network_spans([t for t, _ in passages], tagger), strict=True):
+        edges = [i for i in range(len(labels) + 1) if (labels[i - 1] if i else 0) != (labels[i] if i < len(labels) else 0)]
+        true = [(personal_data.LABELS[labels[a]], a, b) for a, b in zip(edges, edges[1:], strict=False) if labels[a]]
+        fixed = personal_data.fixed_spans(text)
+        added = personal_data._added(text, spans, fixed)
+        # Numbers that fail the check digit are no cards.
+        true = [s for s in true if s[0] != "card" or personal_data.luhn(re.sub("[^0-9]", "", text[s[1] : s[2]]))]
+        given, found = given + len(true), found + len(added)
+        hits += sum(any(k == kind and a < end and start < b for k, a, b in fixed + added) for kind, start, end in true)
+        wrong += sum(not any(a < end and start < b for _, a, b in true) for _, start, end in added)
+    assert hits > 0.95 * given and wrong < 0.05 * found
+
+
+def test_long_texts_are_read_to_the_end(monkeypatch):
+    tagger = personal_data.trained_tagger()
+    monkeypatch.setattr(personal_data, "BATCH_WINDOWS", 4)
+    secret = "token = \"9f86d081884c7d659a2feaa0c55ad015a3bf4f1b\""  # made up for the test
+    size = 4 * personal_data.STEP
+    words = prose(3, 2000)
+    text = ""
+    for section in range(1, 6):  # one credential across the edge of every section
+        text += words[len(text) : section * size - 25] + " " + secret + " "
+    text += words[:50]
+    found = personal_data._added(text, personal_data.network_spans([text], tagger)[0], [])
+    assert [text[a:b] for _, a, b in found] == [secret[9:-1]] * 5
+
+
+def test_both_ways_of_scoring_agree():
+    tagger = personal_data.trained_tagger()
+    windows = np.random.default_rng(1).integers(1, 99, (7, 40))
+    assert np.allclose(tagger.scores(windows).transpose(0, 2, 1), tagger.read(windows), atol=1e-4)
+
+
 def test_fixed_kinds_equal_plain_patterns():
     email, ip = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
     choose = random.Random(8)
