@@ -509,7 +509,10 @@ def _added(text: str, spans: list[Span], fixed: list[Span]) -> list[Span]:
         while end > start and (text[end - 1].isspace() or text[end - 1] in ".,;:"):
             end -= 1
         if kind == "secret":
-            runs = [m.span() for m in _CREDENTIAL.finditer(text, _run_start(text, start), _run_end(text, end))]
+            # A run of which the span is less than half need not be followed further.
+            room = end - start + 1
+            low, high = _run_start(text, start, start - room), _run_end(text, end, end + room)
+            runs = [m.span() for m in _CREDENTIAL.finditer(text, low, high)]
             runs = [(a, b) for a, b in runs if 2 * (min(end, b) - max(start, a)) >= b - a]
         else:
             runs = [(start, end)]
@@ -519,14 +522,14 @@ def _added(text: str, spans: list[Span], fixed: list[Span]) -> list[Span]:
     return sorted(kept, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 
-def _run_start(text: str, at: int) -> int:
-    while at > 0 and text[at - 1] in _INSIDE:
+def _run_start(text: str, at: int, least: int) -> int:
+    while at > max(0, least) and text[at - 1] in _INSIDE:
         at -= 1
     return at
 
 
-def _run_end(text: str, at: int) -> int:
-    run = _CREDENTIAL.match(text, at)
+def _run_end(text: str, at: int, most: int) -> int:
+    run = _CREDENTIAL.match(text, at, most)
     return run.end() if run else at
 
 
