@@ -151,6 +151,32 @@ def test_long_lines_with_a_changed_word_are_linked(spark):
     assert found == {1, 3, 5, 7, 9, 11, 13, 91}
 
 
+def test_edits_in_every_part_of_a_line_hide_no_link(spark):
+    choose, texts = random.Random(6), []
+    for i in range(80):
+        line = prose(200 + i, choose.randint(18, 70))
+        edits = len(line) // 20
+        for n in (edits, 2 * edits):
+            edited = list(line)
+            for k in range(n):
+                # Substitutions, insertions and deletions in turn, the same way apart.
+                at = (2 * k + 1) * len(line) // (2 * n)
+                edited[at] = ("#", edited[at] + "#", "")[k % 3]
+            texts.append((3 * i + n // edits, "".join(edited)))
+        texts.append((3 * i, line))
+    found = {r["doc"] for r in line_dedup.repeated_lines(documents(spark, texts)).collect()}
+    assert found == {3 * i + 1 for i in range(80)}
+
+
+def test_lines_are_linked_across_tasks(spark, monkeypatch):
+    texts = [(i, prose(300 + i // 2, 12 + i // 8) + "xy"[i % 2]) for i in range(160)]
+    rows = documents(spark, texts)
+    monkeypatch.setattr(line_dedup, "TASK_CHARS", 700)
+    first, tasks = line_dedup._deal({0: 300, 1: 300, 2: 1500, 4: 50})
+    assert first.tolist() == [0, 0, 1, 4, 4, 4] and tasks.tolist() == [1, 1, 3, 1, 1, 1]
+    assert {r["doc"] for r in line_dedup.repeated_lines(rows).collect()} == set(range(1, 160, 2))
+
+
 def test_edit_distance_equals_the_full_table():
     choose, left, right, expected = random.Random(8), [], [], []
     for i in range(150):
