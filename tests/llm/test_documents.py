@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from mercadia.llm import decontamination, fingerprints, language_id, line_dedup, ngram_join, personal_data, stages
@@ -197,6 +198,45 @@ def test_edit_distance_equals_the_full_table():
     assert line_dedup.within_edits(left, right).tolist() == expected
 
 
+def test_a_large_group_of_copies_needs_few_exact_distances(monkeypatch):
+    choose, line, texts = random.Random(9), prose(9, 120), []
+    for _ in range(400):
+        words = line.split()
+        for _ in range(choose.randint(2, 12)):
+            words[choose.randrange(len(words))] = prose(choose.random(), 1, "stuvwxyz")
+        texts.append(" ".join(words))
+    texts.sort(key=len)
+    sizes, compared, exact = np.array([len(t) for t in texts]), [], line_dedup.within_edits
+    monkeypatch.setattr(line_dedup, "within_edits", lambda a, b: compared.append(len(a)) or exact(a, b))
+    group = line_dedup._connected(pa.array(texts), sizes, np.ones(len(texts), bool))
+    assert sum(compared) < 4000
+
+    points = [np.array([ord(x) for x in t], np.uint32) for t in texts]
+    a, b = np.triu_indices(len(texts), 1)
+    alike = np.concatenate([exact([points[i] for i in a[k : k + 2000]], [points[i] for i in b[k : k + 2000]]) for k in range(0, len(a), 2000)])
+    expected = line_dedup._connect(np.arange(len(texts)), a[alike], b[alike])
+    assert 1 < len(set(expected.tolist())) < len(texts)
+    assert group.tolist() == expected.tolist()
+
+
+@pytest.mark.parametrize("longest", [300, 3000])
+def test_no_line_within_the_edits_is_left_out(longest):
+    choose, points = random.Random(longest), []
+    for i in range(200):
+        a = list(prose(i, choose.randint(10, longest // 5)))
+        b = list(a)
+        for _ in range(choose.randint(0, max(4, len(a) // 13))):
+            at = choose.randrange(len(b))
+            b[at : at + choose.randint(0, 1)] = choose.choice(["", "a", "b", "x"])
+        points += [np.array([ord(x) for x in t], np.uint32) for t in (a, b)]
+    a, b = np.arange(0, 400, 2), np.arange(1, 400, 2)
+    limit = line_dedup.edits_within(np.array([max(len(points[i]), len(points[i + 1])) for i in a]))
+    expected = line_dedup.within_edits(points[::2], points[1::2])
+    assert 20 < expected.sum() < 180
+    assert line_dedup._may_be_within(points, a, b, limit).tolist() == expected.tolist()
+    assert line_dedup._may_be_within(points, b, a, limit).tolist() == expected.tolist()
+
+
 def test_benchmark_windows_equal_brute_force(spark):
     item = [prose(20, 14, "abc"), "Only FOUR words, here", None, "", prose(21, 12, "abc")]
     benchmark = spark.createDataFrame([(i, t) for i, t in enumerate(item)] + [(None, "x y"), (0, item[0])], "item_id long, text string")
