@@ -233,8 +233,8 @@ def test_no_line_within_the_edits_is_left_out(longest):
     limit = line_dedup.edits_within(np.array([max(len(points[i]), len(points[i + 1])) for i in a]))
     expected = line_dedup.within_edits(points[::2], points[1::2])
     assert 20 < expected.sum() < 180
-    assert line_dedup._may_be_within(points, a, b, limit).tolist() == expected.tolist()
-    assert line_dedup._may_be_within(points, b, a, limit).tolist() == expected.tolist()
+    for found, certain in (line_dedup._may_be_within(points, a, b, limit), line_dedup._may_be_within(points, b, a, limit)):
+        assert certain and found.tolist() == expected.tolist()
 
 
 def test_benchmark_windows_equal_brute_force(spark):
