@@ -5,6 +5,7 @@ import os
 import pytest
 
 from mercadia.plans import jobs
+from mercadia.plans.context import REVIEW_SCORE_COLUMNS, Warehouse
 
 QUERIES = [
     "fct_orders",
@@ -45,3 +46,11 @@ def test_scan_reads_only_needed_columns(spark, raw_dir):
 def test_ingest_filter_free_scan_keeps_position(spark, raw_dir):
     plan = jobs.ingest_customers(spark, raw_dir)._jdf.queryExecution().executedPlan().toString()
     assert "row_index" in plan and "partial_min" in plan
+
+
+def test_stars_share_review_scores_without_texts(spark, raw_dir):
+    whole = Warehouse(spark, raw_dir)
+    scores, reviews = whole.star_sources["order_reviews"], whole.clean["order_reviews"].select(*REVIEW_SCORE_COLUMNS)
+    assert "review_comment" not in scores._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(scores.collect(), key=str) == sorted(reviews.collect(), key=str) != []
+    whole.release()
